@@ -130,3 +130,13 @@ def stream_curate_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     errors = spark.read.parquet(f"{run}/out/errors")
     return errors.groupBy("target", "error_type").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+def publish_table_json(spark: SparkSession, source_dir: str, table: str = "api_responses") -> DataFrame:
+    """Publish every row of a table as one JSON message to a message folder; read back."""
+    from layerflow.sources.messages import read_table
+    from layerflow.streaming.sources import publish_json
+
+    run = new_run_dir(spark, "publish_table_json")
+    publish_json(read_table(spark, source_dir, table), folder=f"{run}/messages")
+    return spark.read.parquet(f"{run}/messages")
