@@ -54,6 +54,15 @@ def serialize_record(*columns: Column | str) -> Column:
     return F.concat_ws(";", *[as_col(c).cast("string") for c in columns])
 
 
+# JSON writer options: keep NULL members and write time stamps as ISO-8601
+# text to the microsecond (the default keeps only milliseconds).
+RECORD_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def record_json(*names: str) -> Column:
     """One JSON object with a member per named column; NULL written as null."""
-    return F.to_json(F.struct(*[F.col(n) for n in names]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[F.col(n) for n in names]), RECORD_JSON_OPTIONS)

@@ -36,3 +36,18 @@ def grouped_min_max_mean(df: DataFrame, key: Sequence[Column | str], measures: S
         + [truncate_mean(F.avg(m)).alias(f"{m}_average") for m in measures]
     )
     return df.groupBy(*key).agg(*aggs)
+
+
+def presence_gate(frame: DataFrame, day: Column, first, last) -> DataFrame:
+    """For every day from ``first`` to ``last``: rows on that day, and whether any.
+
+    The calendar comes from ``sequence``, so days without rows appear with
+    0; counting is one aggregate by day joined to a calendar that is bounded
+    by the span, not by the data.
+    """
+    spark = frame.sparkSession
+    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    counts = frame.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    joined = calendar.join(counts, "day", "left")
+    rows = F.coalesce("rows", F.lit(0)).cast("long")
+    return joined.select("day", rows.alias("rows"), (rows > 0).alias("ok"))
