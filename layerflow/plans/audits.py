@@ -18,7 +18,7 @@ from layerflow.plans.feeds import (
     ASTEROID,
     PICTURE,
     PICTURE_FIELDS,
-    RECENT_ORDER,
+    recent_order,
     TARGETS,
 )
 from layerflow.operators.summaries import grouped_min_max_mean
@@ -230,8 +230,8 @@ def media_recent_stats_history(spark: SparkSession, source_dir: str, n: int = 5)
     """
     kept = _kept(spark, source_dir, "media_recent_stats")
     rows = kept.select(F.make_date("year", "month", "day").alias("stamp"), "date", "title", "explanation")
-    best = rows.withColumn("r", F.row_number().over(Window.partitionBy("stamp").orderBy(*RECENT_ORDER)))
-    ranked = best.filter(F.col("r") <= n).withColumn("g", F.row_number().over(Window.orderBy(*RECENT_ORDER)))
+    best = rows.withColumn("r", F.row_number().over(Window.partitionBy("stamp").orderBy(*recent_order())))
+    ranked = best.filter(F.col("r") <= n).withColumn("g", F.row_number().over(Window.orderBy(*recent_order())))
     cands = ranked.select(
         "stamp",
         F.struct(

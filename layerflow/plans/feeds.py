@@ -191,11 +191,13 @@ def media_typed(kept: DataFrame) -> DataFrame:
     )
 
 
-RECENT_ORDER = (
-    lenient_date("date").desc_nulls_last(),
-    F.col("title").asc_nulls_last(),
-    F.col("explanation").asc_nulls_last(),
-)
+def recent_order() -> list[F.Column]:
+    """Newest lenient date first (NULL dates last), then title and explanation ascending."""
+    return [
+        lenient_date("date").desc_nulls_last(),
+        F.col("title").asc_nulls_last(),
+        F.col("explanation").asc_nulls_last(),
+    ]
 
 
 def media_recent_stats(kept: DataFrame, n: int = 5) -> DataFrame:
@@ -204,7 +206,7 @@ def media_recent_stats(kept: DataFrame, n: int = 5) -> DataFrame:
     Newest lenient date first with NULL dates last; ties by title, then
     explanation. Means are truncated toward zero. No rows give no output row.
     """
-    recent = latest_n(kept.select("date", "title", "explanation"), RECENT_ORDER, n)
+    recent = latest_n(kept.select("date", "title", "explanation"), recent_order(), n)
     return recent_stats(recent)
 
 
