@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from layerflow.functions._util import as_col
+from layerflow.functions._util import as_col, let
 
 # Options that make the parser follow RFC 8259 rather than JavaScript.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,7 +22,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def _single(text: Column, element: DataType) -> Column:
     arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(element), STRICT_JSON)
-    return F.when(F.size(arr) == 1, arr.getItem(0))
+    return let(arr, lambda a: F.when(F.size(a) == 1, a.getItem(0)))
 
 
 def parse_object(text: Column | str, schema: DataType) -> Column:
@@ -48,5 +48,7 @@ def object_members(text: Column | str) -> Column:
 
 def json_array_length(text: Column | str) -> Column:
     """Length of a JSON array given as text; NULL when the text is not an array."""
-    c = as_col(text)
-    return F.when(F.ltrim(c).startswith("["), F.size(F.from_json(c, ArrayType(StringType()), STRICT_JSON)))
+    return let(
+        as_col(text),
+        lambda c: F.when(F.ltrim(c).startswith("["), F.size(F.from_json(c, ArrayType(StringType()), STRICT_JSON))),
+    )

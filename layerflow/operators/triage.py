@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from layerflow.functions import decode_body, object_members
+from layerflow.functions._util import let
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -32,7 +33,10 @@ def body_status(body: Column | str) -> Column:
     ``too_large`` when ``code`` is 413, else ``bad_request``. Any other
     object is ``ok``.
     """
-    members = object_members(decode_body(body))
+    return let(object_members(decode_body(body)), _status_of_members)
+
+
+def _status_of_members(members: Column) -> Column:
     code = members.getItem("code").try_cast("double")
     error_code = F.get_json_object(members.getItem("error"), "$.code")
     failed = F.map_contains_key(members, "code") | F.map_contains_key(members, "error")

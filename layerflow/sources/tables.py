@@ -182,7 +182,12 @@ def write_all_partitions(spark: SparkSession, df: DataFrame, layout: Layout, tab
     spec = f"PARTITION ({', '.join(f'`{p}`' for p in table.partition_columns)})"
     if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() == "dynamic":
         spark.sql(f"TRUNCATE TABLE {layout.table(table.layer, table.name)}")
-    return _insert(spark, df, layout.table(table.layer, table.name), spec, table.column_names)
+    # Cluster rows by partition before writing, so each task writes few
+    # partition folders and each folder gets few files. REBALANCE lets
+    # adaptive execution split a hot partition over several tasks instead
+    # of sending a whole day to one.
+    clustered = df.hint("rebalance", *table.partition_columns)
+    return _insert(spark, clustered, layout.table(table.layer, table.name), spec, table.column_names)
 
 
 def date_partition(run_date: dt.date) -> dict[str, int]:
