@@ -71,3 +71,52 @@ def request_latency_percentiles(spark: SparkSession, source_dir: str, accuracy:
             F.col("q")[2].cast("int").alias("p99"),
         )
     )
+
+
+# Plain SQL over the request log (a view named api_responses) stating what
+# request_outcomes and rate_limit_daily return; used to test them.
+REQUEST_OUTCOMES_SQL = """
+SELECT DISTINCT
+  request_id,
+  lower(trim(feed)) AS feed,
+  make_timestamp(epoch_us(requested_at)) AS requested_at,
+  status_code,
+  CASE
+    WHEN status_code IS NULL THEN 'timeout'
+    WHEN status_code BETWEEN 200 AND 299 THEN 'ok'
+    WHEN status_code = 429 OR ratelimit_remaining <= 0 THEN 'rate_limited'
+    WHEN status_code = 413 THEN 'too_large'
+    ELSE 'bad_request'
+  END AS outcome
+FROM api_responses
+"""
+
+RATE_LIMIT_DAILY_SQL = """
+WITH requests AS (
+  SELECT DISTINCT
+    request_id,
+    lower(trim(feed)) AS feed,
+    DATE '1970-01-01' + CAST(floor(epoch_us(requested_at) / 86400000000) AS INTEGER) AS day,
+    ratelimit_remaining,
+    CASE
+      WHEN status_code IS NULL THEN 'timeout'
+      WHEN status_code BETWEEN 200 AND 299 THEN 'ok'
+      WHEN status_code = 429 OR ratelimit_remaining <= 0 THEN 'rate_limited'
+      WHEN status_code = 413 THEN 'too_large'
+      ELSE 'bad_request'
+    END AS outcome
+  FROM api_responses
+)
+SELECT
+  day,
+  feed,
+  count(*) AS requests,
+  count(*) FILTER (WHERE outcome = 'ok') AS ok,
+  count(*) FILTER (WHERE outcome = 'timeout') AS timeout,
+  count(*) FILTER (WHERE outcome = 'rate_limited') AS rate_limited,
+  count(*) FILTER (WHERE outcome = 'too_large') AS too_large,
+  count(*) FILTER (WHERE outcome = 'bad_request') AS bad_request,
+  min(ratelimit_remaining) AS min_remaining
+FROM requests
+GROUP BY day, feed
+"""

@@ -196,3 +196,41 @@ def feed_of_topic(topic: str) -> str:
         if f.topic == topic:
             return f.name
     raise KeyError(topic)
+
+
+# Plain SQL over the record tables (views picture_messages and
+# asteroid_pages) stating what message_lateness and ingest_volume_by_day
+# return; used to test them.
+MESSAGE_LATENESS_SQL = """
+WITH recs AS (
+  SELECT topic, ingest_day, published_at FROM picture_messages
+  UNION ALL
+  SELECT topic, ingest_day, published_at FROM asteroid_pages
+)
+SELECT
+  topic,
+  ingest_day,
+  CAST(ingest_day - (DATE '1970-01-01' + CAST(floor(epoch_us(published_at) / 86400000000) AS INTEGER)) AS INTEGER)
+    AS lag_days,
+  count(*) AS records
+FROM recs
+GROUP BY ALL
+"""
+
+INGEST_VOLUME_BY_DAY_SQL = """
+WITH recs AS (
+  SELECT topic, ingest_day, topic_partition, msg_offset, octet_length(value) AS bytes FROM picture_messages
+  UNION ALL
+  SELECT topic, ingest_day, topic_partition, msg_offset, octet_length(value) AS bytes FROM asteroid_pages
+)
+SELECT
+  topic,
+  ingest_day,
+  count(*) AS records,
+  count(DISTINCT (topic_partition, msg_offset)) AS distinct_records,
+  count(*) FILTER (WHERE bytes IS NULL) AS null_bodies,
+  CAST(coalesce(sum(bytes), 0) AS BIGINT) AS body_bytes,
+  CAST(max(bytes) AS BIGINT) AS max_body_bytes
+FROM recs
+GROUP BY topic, ingest_day
+"""
