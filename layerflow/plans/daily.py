@@ -50,10 +50,10 @@ from layerflow.plans.layers import (
     create_error_log,
     target_table_def,
 )
-from layerflow.session import new_run_dir
 from layerflow.sources.messages import read_records, read_table
 from layerflow.sources.tables import (
     Layout,
+    run_layout,
     create_table,
     date_partition,
     describe_tables,
@@ -305,12 +305,12 @@ def backfill(spark: SparkSession, source_dir: str, layout: Layout, owner: str =
 
 def backfill_all_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both feeds run day by day over the whole span; one report row per feed, day and target."""
-    return backfill(spark, source_dir, Layout(new_run_dir(spark, "backfill_all_days")))
+    return backfill(spark, source_dir, run_layout(spark, "backfill_all_days"))
 
 
 def error_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected rows per target, error type and run day in the error log a backfill leaves."""
-    layout = Layout(new_run_dir(spark, "error_counts_by_day"))
+    layout = run_layout(spark, "error_counts_by_day")
     backfill(spark, source_dir, layout)
     log = spark.table(layout.table("error", "error_log"))
     return log.groupBy(
@@ -326,7 +326,7 @@ def daily_feed_run(spark: SparkSession, source_dir: str, feed_name: str = "aster
     """
     feed = FEEDS[feed_name]
     targets = _feed_targets(spark, source_dir)[feed_name]
-    layout = Layout(new_run_dir(spark, f"daily_{feed_name}"))
+    layout = run_layout(spark, f"daily_{feed_name}")
     create_layer_tables(spark, layout, targets)
     land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
     _, last = _ingest_day_bounds(spark, source_dir, feed)
@@ -368,7 +368,7 @@ def rerun_day_unchanged(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     feed = FEEDS["picture"]
     targets = _feed_targets(spark, source_dir)["picture"]
-    layout = Layout(new_run_dir(spark, "rerun_day_unchanged"))
+    layout = run_layout(spark, "rerun_day_unchanged")
     create_layer_tables(spark, layout, targets)
     land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
     _, last = _ingest_day_bounds(spark, source_dir, feed)
@@ -395,7 +395,7 @@ def _materialize_counts(spark: SparkSession, layout: Layout, label: str) -> Data
 def create_layer_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the layer tables twice (the second run changes nothing) and list them."""
     targets = [t for ts in _feed_targets(spark, source_dir).values() for t in ts]
-    layout = Layout(new_run_dir(spark, "create_layer_tables"))
+    layout = run_layout(spark, "create_layer_tables")
     create_layer_tables(spark, layout, targets)
     names = create_layer_tables(spark, layout, targets)
     return describe_tables(spark, layout, names)
@@ -404,6 +404,6 @@ def create_layer_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_layer_tables(spark: SparkSession, source_dir: str, layer: str = "curated") -> DataFrame:
     """Create the layer tables, then drop one layer from the catalog; its files stay."""
     targets = [t for ts in _feed_targets(spark, source_dir).values() for t in ts]
-    layout = Layout(new_run_dir(spark, "drop_layer_tables"))
+    layout = run_layout(spark, "drop_layer_tables")
     create_layer_tables(spark, layout, targets)
     return drop_layer(spark, layout, layer)

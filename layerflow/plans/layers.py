@@ -26,10 +26,10 @@ from layerflow.operators.quality import (
     quality_chain,
 )
 from layerflow.plans.feeds import FEEDS, TARGETS, FeedSpec, TargetSpec, targets_from_rules
-from layerflow.session import new_run_dir
 from layerflow.sources.messages import read_records, read_table
 from layerflow.sources.tables import (
     Layout,
+    run_layout,
     TableDef,
     create_table,
     error_log_def,
@@ -203,7 +203,7 @@ def run_history_targets(
     record_format: str = "text",
 ) -> tuple[Layout, list[CurateReport]]:
     """Curate the named targets from all history into a fresh layout."""
-    layout = Layout(new_run_dir(spark, label))
+    layout = run_layout(spark, label)
     create_error_log(spark, layout)
     by_feed: dict[str, list[TargetSpec]] = {}
     for name in target_names:
@@ -241,7 +241,7 @@ def base_asteroid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _base_query(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
-    layout = Layout(new_run_dir(spark, feed.base_table))
+    layout = run_layout(spark, feed.base_table)
     table = base_table_def(spark, feed)
     create_table(spark, layout, table)
     write_all_partitions(spark, base_frame(spark, source_dir, feed), layout, table)
@@ -299,7 +299,7 @@ def curate_target(spark: SparkSession, source_dir: str) -> DataFrame:
     transforms from the presets. Returns one report row per target.
     """
     specs = targets_from_rules(read_table(spark, source_dir, "target_rules"))
-    layout = Layout(new_run_dir(spark, "curate_target"))
+    layout = run_layout(spark, "curate_target")
     create_error_log(spark, layout)
     by_feed: dict[str, list[TargetSpec]] = {}
     for spec in specs.values():

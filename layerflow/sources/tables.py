@@ -49,6 +49,18 @@ class Layout:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
 
+def run_layout(spark: SparkSession, label: str) -> Layout:
+    """A layout of its own for one run: a fresh folder and fresh database names.
+
+    Catalog names are global to a session, so two runs sharing database
+    names would share tables, whatever their folders.
+    """
+    from layerflow.session import new_run_dir
+
+    root = new_run_dir(spark, label)
+    return Layout(root, env=f"run_{root.rsplit('-', 1)[-1]}")
+
+
 @dataclass(frozen=True)
 class TableDef:
     """Columns (in order, partition columns last) and partitions of a table."""

@@ -82,3 +82,11 @@ def test_streamed_base_equals_batch_base(spark, odd_dir):
     streamed = Counter(tuple(r) for r in runs.stream_base_picture(spark, odd_dir).collect())
     batch = Counter(tuple(r) for r in layers.base_frame(spark, odd_dir, FEEDS["picture"]).collect())
     assert streamed == batch
+
+
+def test_runs_in_one_session_do_not_share_tables(spark, small_dir):
+    from layerflow.plans import layers
+
+    alone = layers.error_log_all_targets(spark, small_dir).count()
+    layers.curate_media_typed(spark, small_dir).count()
+    assert layers.error_log_all_targets(spark, small_dir).count() == alone
