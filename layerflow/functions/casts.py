@@ -13,7 +13,7 @@ from layerflow.functions._util import as_col
 
 # Shapes a lenient date may take: a four-digit year, optionally a month and a
 # day (padding optional), and after the day any text starting with a space or T.
-LENIENT_DATE_PATTERN = r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$"
+LENIENT_DATE_PATTERN = r"(?s)^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$"
 
 
 def lenient_date(text: Column | str) -> Column:

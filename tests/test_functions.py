@@ -47,7 +47,7 @@ def test_serialize_record_skips_nulls(spark):
 
 
 def test_lenient_date(spark):
-    values = ["2023", "2023-6-2", "2023-02-30", " 2024-03-05 ", "2024-3-5T10:00", "2024-03-05 10:00:00", "", "2024-03-05x", "24-1-1"]
+    values = ["2023", "2023-6-2", "2023-02-30", " 2024-03-05 ", "2024-3-5T10:00", "2024-03-05 10:00:00", "", "2024-03-05x", "24-1-1", "2024-03-05 a\nb"]
     got = one_column(spark, values, lenient_date)
     assert got == [
         dt.date(2023, 1, 1),
@@ -59,6 +59,7 @@ def test_lenient_date(spark):
         None,
         None,
         None,
+        dt.date(2024, 3, 5),
     ]
 
 

@@ -22,3 +22,28 @@ def test_record_format_json_keeps_the_rows(spark, odd_dir):
     assert sorted(map(tuple, text.groupBy(*key).count().collect())) == sorted(
         map(tuple, as_json.groupBy(*key).count().collect())
     )
+
+
+def test_backfill_laws(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from layerflow.operators.quality import expand_copies, quality_chain
+    from layerflow.plans import daily
+
+    report = daily.backfill_all_days(spark, odd_dir)
+    sums = {
+        r.target: (r.rows, r.missing, r.duplicate)
+        for r in report.groupBy("target")
+        .agg(F.sum("rows_written").alias("rows"), F.sum("missing_mandatory").alias("missing"), F.sum("duplicate").alias("duplicate"))
+        .collect()
+    }
+    for name, spec in TARGETS.items():
+        _, rejects = quality_chain(layers.base_frame(spark, odd_dir, FEEDS[spec.feed]), spec.mandatory)
+        by_type = {r.error_type: r["count"] for r in expand_copies(rejects).groupBy("error_type").count().collect()}
+        assert sums[name][1:] == (by_type.get("missing_mandatory", 0), by_type.get("duplicate", 0)), name
+        if not spec.is_dashboard:
+            assert sums[name][0] == layers.curated_frame(spark, odd_dir, name).count(), name
+    last = {r.target: r.rows_written for r in report.filter(
+        F.col("run_date") == report.filter(F.col("feed") == "asteroid").agg(F.max("run_date")).first()[0]
+    ).collect()}
+    assert last["hazard_dashboard"] == layers.curated_frame(spark, odd_dir, "hazard_dashboard").count()
