@@ -15,6 +15,7 @@ micro-batches and stop; a run that does not finish in its time limit fails.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 
@@ -242,45 +243,52 @@ def curate_batches(
 ) -> int:
     """Check and type asteroid approaches per micro-batch, remembering kept rows.
 
-    Each batch is flattened and grouped into copy groups. Groups with a NULL
-    mandatory value are rejected whole. Other groups are anti-joined with
-    the rows kept by earlier batches (the state, a table under ``root``):
-    an unseen group gives one kept row and ``copies - 1`` duplicates, a
-    seen one gives ``copies`` duplicates. Outputs go to folders named by
-    batch id, replaced on replay, and the state read by batch ``N`` is the
-    kept rows of batches before ``N``, so a replayed batch sees what it saw
-    the first time.
+    Each batch is flattened and grouped into copy groups, which are staged
+    under the batch's folder so that the later steps read them instead of
+    recomputing the batch. Groups with a NULL mandatory value are rejected
+    whole. Other groups are matched (NULL equal to NULL) against the rows
+    kept by earlier batches: an unseen group gives one kept row and
+    ``copies - 1`` duplicates, a seen one gives ``copies`` duplicates.
+
+    The kept rows are the state. They are stored by batch and ingest day,
+    and a row's identity includes its ingest day, so a batch reads only the
+    state of the days it holds: the cost of a batch follows its own days,
+    not the whole history. Outputs go to folders named by batch id, replaced
+    on replay, and batch ``N`` reads only the state of batches before ``N``,
+    so a replayed batch sees what it saw the first time.
     """
     target = TARGETS["approach_typed"]
     feed = FEEDS[target.feed]
     columns = list(feed.base_columns)
+    stamp = ["year", "month", "day"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        groups = copy_groups(feed.flatten(batch))
+        staged_path = f"{root}/_staged/batch_id={batch_id}"
+        copy_groups(feed.flatten(batch)).write.mode("overwrite").parquet(staged_path)
+        groups = spark.read.parquet(staged_path)
+        days = [tuple(r) for r in groups.select(*stamp).distinct().collect()]
         miss = any_null(target.mandatory)
         candidates = groups.filter(~miss)
-        try:
-            seen = spark.read.parquet(f"{root}/kept").filter(F.col("batch_id") < batch_id).select(*columns)
-        except Exception:  # no kept rows yet: the folder does not exist
-            seen = spark.createDataFrame([], candidates.select(*columns).schema)
-        seen_keys = seen.distinct().withColumn("_seen", F.lit(True))
+        seen = _kept_state(spark, f"{root}/kept", batch_id, days, candidates.select(*columns).schema)
+        seen_keys = seen.select(*columns).distinct().withColumn("_seen", F.lit(True))
         cond = [candidates[c].eqNullSafe(seen_keys[c]) for c in columns]
         marked = candidates.join(seen_keys, cond, "left").select(
             *[candidates[c] for c in columns], candidates[COPIES], F.coalesce("_seen", F.lit(False)).alias("_seen")
         )
-        new = marked.filter(~F.col("_seen")).select(*columns)
-        rejects = groups.filter(miss).select(
-            *columns, F.lit(MISSING_MANDATORY).alias("error_type"), F.col(COPIES)
-        ).unionByName(
-            marked.select(
-                *columns,
-                F.lit(DUPLICATE).alias("error_type"),
-                F.when(F.col("_seen"), F.col(COPIES)).otherwise(F.col(COPIES) - 1).alias(COPIES),
-            )
-        ).filter(F.col(COPIES) > 0)
-        new.write.mode("overwrite").parquet(f"{root}/kept/batch_id={batch_id}")
-        approach_typed(spark.read.parquet(f"{root}/kept/batch_id={batch_id}")).write.mode("overwrite").parquet(
-            f"{root}/typed/batch_id={batch_id}"
+        kept_path = f"{root}/kept/batch_id={batch_id}"
+        marked.filter(~F.col("_seen")).select(*columns).write.mode("overwrite").partitionBy(*stamp).parquet(kept_path)
+        new = spark.read.parquet(kept_path).select(*columns)
+        approach_typed(new).write.mode("overwrite").parquet(f"{root}/typed/batch_id={batch_id}")
+        duplicates = marked.select(
+            *columns,
+            F.lit(DUPLICATE).alias("error_type"),
+            F.when(F.col("_seen"), F.col(COPIES)).otherwise(F.col(COPIES) - 1).alias(COPIES),
+        )
+        rejects = (
+            groups.filter(miss)
+            .select(*columns, F.lit(MISSING_MANDATORY).alias("error_type"), F.col(COPIES))
+            .unionByName(duplicates)
+            .filter(F.col(COPIES) > 0)
         )
         error_records(rejects, columns, target.name, feed.name, owner, run_date).write.mode("overwrite").parquet(
             f"{root}/errors/batch_id={batch_id}"
@@ -293,3 +301,22 @@ def curate_batches(
         .start()
     )
     return drain(query, timeout_s)
+
+
+def _kept_state(spark: SparkSession, path: str, batch_id: int, days: list[tuple], schema) -> DataFrame:
+    """Rows kept by batches before ``batch_id`` on the given ingest days.
+
+    The filter touches only partition columns, so Spark prunes the listing
+    to those batch and day folders.
+    """
+    if not days:
+        return spark.createDataFrame([], schema)
+    try:
+        state = spark.read.parquet(path)
+    except Exception:  # no kept rows yet: the folder does not exist
+        return spark.createDataFrame([], schema)
+    wanted = [dt.date(*d) for d in days]
+    return state.filter(
+        (F.col("batch_id") < batch_id) & F.make_date("year", "month", "day").isin(wanted)
+    )
+

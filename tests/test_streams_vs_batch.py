@@ -60,3 +60,25 @@ def test_hourly_counts_cover_closed_hours(spark, odd_dir):
     assert hours, "some hours close within the data"
     for r in hours:
         assert r.records == exact[(r.topic, r.hour_start)]
+
+
+def test_curate_over_many_batches_equals_batch_job(spark, odd_dir):
+    import datetime as dt
+    import tempfile
+
+    from layerflow.operators.quality import expand_copies, quality_chain
+    from layerflow.sources.messages import read_records
+    from layerflow.streaming import jobs
+    from layerflow.streaming.sources import folder_record_stream, publish_records
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_records(read_records(spark, odd_dir, "asteroid_pages"), f"{run}/topic", 4)
+    stream = folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1)
+    jobs.curate_batches(spark, stream, f"{run}/out", f"{run}/ck", "layerflow", dt.date(2025, 1, 1))
+    assert spark.read.parquet(f"{run}/out/typed").select("batch_id").distinct().count() > 1
+    typed = spark.read.parquet(f"{run}/out/typed").drop("batch_id")
+    assert multiset(typed) == multiset(layers.curated_frame(spark, odd_dir, "approach_typed"))
+    errors = spark.read.parquet(f"{run}/out/errors").groupBy("error_type").count()
+    _, rejects = quality_chain(layers.base_frame(spark, odd_dir, FEEDS["asteroid"]), ("id", "date", "name"))
+    want = expand_copies(rejects).groupBy("error_type").count()
+    assert multiset(errors) == multiset(want)
