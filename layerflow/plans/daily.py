@@ -27,7 +27,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +46,7 @@ from layerflow.plans.layers import (
     CurateReport,
     _write_errors,
     base_table_def,
+    stage,
     create_error_log,
     target_table_def,
 )
@@ -126,23 +126,24 @@ def daily_run(
     if base_rows == 0:
         raise GateFailed(f"no {feed.name} base rows for {run_date}")
     base = spark.table(layout.table("base", feed.base_table))
-    day_groups = copy_groups(base.filter(_stamp_is(run_date))).persist(StorageLevel.MEMORY_AND_DISK)
+    work = f"{layout.root.rstrip('/')}/_staged/{feed.name}_{run_date.isoformat()}"
+    day_groups = stage(spark, copy_groups(base.filter(_stamp_is(run_date))), f"{work}/day_groups")
+    history_groups = None
     reports = []
-    try:
-        for target in targets:
-            table = target_table_def(spark, target)
-            create_table(spark, layout, table)
-            if target.is_dashboard:
-                kept, rejects = check_groups(copy_groups(base.filter(_stamp_upto(run_date))), target.mandatory)
-                rejects = rejects.filter(_stamp_is(run_date))
-                written = write_snapshot(spark, target.transform(kept), layout, table)
-            else:
-                kept, rejects = check_groups(day_groups, target.mandatory)
-                written = write_partition(spark, target.transform(kept), layout, table, date_partition(run_date))
-            missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, "text")
-            reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
-    finally:
-        day_groups.unpersist()
+    for target in targets:
+        table = target_table_def(spark, target)
+        create_table(spark, layout, table)
+        if target.is_dashboard:
+            if history_groups is None:
+                history_groups = stage(spark, copy_groups(base.filter(_stamp_upto(run_date))), f"{work}/history_groups")
+            kept, rejects = check_groups(history_groups, target.mandatory)
+            rejects = rejects.filter(_stamp_is(run_date))
+            written = write_snapshot(spark, target.transform(kept), layout, table)
+        else:
+            kept, rejects = check_groups(day_groups, target.mandatory)
+            written = write_partition(spark, target.transform(kept), layout, table, date_partition(run_date))
+        missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, "text")
+        reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
     return reports
 
 
@@ -183,49 +184,46 @@ def backfill_feed(
     base = spark.table(layout.table("base", feed.base_table))
     run_days = base.select(F.make_date("year", "month", "day").alias("run_date")).distinct()
 
-    groups = copy_groups(base).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = stage(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_backfill_groups")
     per_day = []
-    try:
-        for target in targets:
-            table = target_table_def(spark, target)
-            create_table(spark, layout, table)
-            kept, rejects = check_groups(groups, target.mandatory)
-            out = target.transform(kept)
-            if target.is_dashboard:
-                write_snapshot(spark, out, layout, table)
-                added, exists = _dashboard_rows_by_stamp(target, kept)
-                upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                daily = run_days.join(added.withColumnRenamed("stamp", "run_date"), "run_date", "left")
-                total = F.sum(F.coalesce("rows", F.lit(0))).over(upto)
-                rows = daily.select(
-                    "run_date", (F.least(total, F.lit(1)) if exists else total).cast("long").alias("rows_written")
-                )
-            else:
-                write_all_partitions(spark, out, layout, table)
-                written = spark.table(layout.table("curated", target.name))
-                rows = written.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(
-                    F.count(F.lit(1)).alias("rows_written")
-                )
-            _write_backfill_errors(spark, layout, rejects, feed, target, owner)
-            rejected = rejects.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(
-                F.sum(F.when(F.col("error_type") == MISSING_MANDATORY, F.col(COPIES)).otherwise(0)).alias("m"),
-                F.sum(F.when(F.col("error_type") == DUPLICATE, F.col(COPIES)).otherwise(0)).alias("d"),
+    for target in targets:
+        table = target_table_def(spark, target)
+        create_table(spark, layout, table)
+        kept, rejects = check_groups(groups, target.mandatory)
+        out = target.transform(kept)
+        if target.is_dashboard:
+            write_snapshot(spark, out, layout, table)
+            added, exists = _dashboard_rows_by_stamp(target, kept)
+            upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            daily = run_days.join(added.withColumnRenamed("stamp", "run_date"), "run_date", "left")
+            total = F.sum(F.coalesce("rows", F.lit(0))).over(upto)
+            rows = daily.select(
+                "run_date", (F.least(total, F.lit(1)) if exists else total).cast("long").alias("rows_written")
             )
-            report = (
-                run_days.join(rows, "run_date", "left")
-                .join(rejected, "run_date", "left")
-                .select(
-                    F.lit(feed.name).alias("feed"),
-                    "run_date",
-                    F.lit(target.name).alias("target"),
-                    F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
-                    F.coalesce("m", F.lit(0)).cast("long").alias("missing_mandatory"),
-                    F.coalesce("d", F.lit(0)).cast("long").alias("duplicate"),
-                )
+        else:
+            write_all_partitions(spark, out, layout, table)
+            written = spark.table(layout.table("curated", target.name))
+            rows = written.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(
+                F.count(F.lit(1)).alias("rows_written")
             )
-            per_day.append(_materialize(spark, layout, report, target))
-    finally:
-        groups.unpersist()
+        _write_backfill_errors(spark, layout, rejects, feed, target, owner)
+        rejected = rejects.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(
+            F.sum(F.when(F.col("error_type") == MISSING_MANDATORY, F.col(COPIES)).otherwise(0)).alias("m"),
+            F.sum(F.when(F.col("error_type") == DUPLICATE, F.col(COPIES)).otherwise(0)).alias("d"),
+        )
+        report = (
+            run_days.join(rows, "run_date", "left")
+            .join(rejected, "run_date", "left")
+            .select(
+                F.lit(feed.name).alias("feed"),
+                "run_date",
+                F.lit(target.name).alias("target"),
+                F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
+                F.coalesce("m", F.lit(0)).cast("long").alias("missing_mandatory"),
+                F.coalesce("d", F.lit(0)).cast("long").alias("duplicate"),
+            )
+        )
+        per_day.append(_materialize(spark, layout, report, target))
     out = per_day[0]
     for r in per_day[1:]:
         out = out.unionByName(r)
@@ -233,10 +231,8 @@ def backfill_feed(
 
 
 def _materialize(spark: SparkSession, layout: Layout, report: DataFrame, target: TargetSpec) -> DataFrame:
-    """Write a per-day report to the run folder and read it back, cutting its lineage."""
-    path = f"{layout.root.rstrip('/')}/_reports/{target.name}"
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write a per-day report to a new folder of the run and read it back, cutting its lineage."""
+    return stage(spark, report, f"{layout.root.rstrip('/')}/_reports/{target.name}")
 
 
 def _write_backfill_errors(
@@ -387,9 +383,7 @@ def rerun_day_unchanged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _materialize_counts(spark: SparkSession, layout: Layout, label: str) -> DataFrame:
-    path = f"{layout.root.rstrip('/')}/_reports/partition_counts_{label}"
-    _partition_counts(spark, layout).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage(spark, _partition_counts(spark, layout), f"{layout.root.rstrip('/')}/_reports/partition_counts_{label}")
 
 
 def create_layer_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:

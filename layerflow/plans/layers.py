@@ -8,10 +8,10 @@ layer tables. A job that covers all history rebuilds its tables; a daily job
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +101,19 @@ def _ddl(table: TableDef) -> str:
 # ---------------------------------------------------------------- curate job
 
 
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``path`` and read it back.
+
+    Used for results that several writes share (the copy groups of a feed):
+    they are computed once, and because the folder lies in the shared work
+    root, the loss of an executor costs no recomputation of their lineage.
+    Each call takes a folder of its own, so nothing earlier is replaced.
+    """
+    folder = f"{path}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 @dataclass(frozen=True)
 class CurateReport:
     """What one curate run wrote: target rows and rejects by type."""
@@ -168,22 +181,19 @@ def curate_all_history(
     targets. Each target's table is rebuilt and its rejects replace the
     error-log partition of ``run_date``.
     """
-    groups = copy_groups(base).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = stage(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_copy_groups")
     reports = []
-    try:
-        for target in targets:
-            kept, rejects = check_groups(groups, target.mandatory)
-            missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, record_format)
-            out = target.transform(kept)
-            table = target_table_def(spark, target)
-            create_table(spark, layout, table)
-            if target.is_dashboard:
-                written = write_snapshot(spark, out, layout, table)
-            else:
-                written = write_all_partitions(spark, out, layout, table)
-            reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
-    finally:
-        groups.unpersist()
+    for target in targets:
+        kept, rejects = check_groups(groups, target.mandatory)
+        missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, record_format)
+        out = target.transform(kept)
+        table = target_table_def(spark, target)
+        create_table(spark, layout, table)
+        if target.is_dashboard:
+            written = write_snapshot(spark, out, layout, table)
+        else:
+            written = write_all_partitions(spark, out, layout, table)
+        reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
     return reports
 
 
