@@ -94,16 +94,16 @@ def test_key_audit_reports_repeats_and_nulls(spark):
     assert rows(key_audit(df, ["id", "d"])) == Counter({(1, "x", 2): 1, (2, None, 1): 1})
 
 
-def test_flatten_picture_reference_row_and_typing(spark):
+def test_flatten_and_type_one_picture_record(spark):
     body = json.dumps(
         {
             "date": "2023-06-22",
             "explanation": "Lorem Ipsum is important!",
-            "hdurl": "https://apod.nasa.gov/apod/image/2306/lorem.jpg",
+            "hdurl": "https://img.example.org/image/2306/lorem.jpg",
             "media_type": "image",
             "service_version": "v1",
             "title": "Galactic Cirrus: Lorem Ipsum",
-            "url": "https://apod.nasa.gov/apod/image/2306/lorem1024.jpg",
+            "url": "https://img.example.org/image/2306/lorem1024.jpg",
         }
     )
     landed = spark.createDataFrame([(body, dt.date(2023, 7, 25))], "value string, ingest_day date")
