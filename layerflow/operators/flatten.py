@@ -41,11 +41,11 @@ def parse_payload(df: DataFrame, schema: DataType, body: str = "value", keep: tu
     return df.select(parse_object(decode_body(body), schema).alias("payload"), *keep)
 
 
-def project_fields(df: DataFrame, fields: Mapping[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+def project_fields(df: DataFrame, fields: Mapping[str, str], keep: tuple[str | Column, ...] = ()) -> DataFrame:
     """One ``select`` lifting nested fields, given as ``{name: path}``, to columns."""
     return df.select(*[F.col(path).alias(name) for name, path in fields.items()], *keep)
 
 
-def explode_nested(df: DataFrame, array_path: str, alias: str, keep: tuple[str, ...]) -> DataFrame:
+def explode_nested(df: DataFrame, array_path: str, alias: str, keep: tuple[str | Column, ...]) -> DataFrame:
     """One row per element of an array; a NULL or empty array removes its row."""
     return df.select(F.explode(F.col(array_path)).alias(alias), *keep)

@@ -32,7 +32,13 @@ from layerflow.functions import (
     url_file_name,
     word_count,
 )
-from layerflow.operators.flatten import STAMP_COLUMNS, parse_payload, stamp_columns
+from layerflow.operators.flatten import (
+    STAMP_COLUMNS,
+    explode_nested,
+    parse_payload,
+    project_fields,
+    stamp_columns,
+)
 from layerflow.operators.summaries import filter_flag, grouped_min_max_mean, latest_n
 
 
@@ -94,12 +100,9 @@ def flatten_picture(landed: DataFrame, body: str = "value", day: str = "ingest_d
     is not one JSON object gives NULL in every payload field.
     """
     parsed = parse_payload(landed, PICTURE_PAYLOAD, body, keep=(day,))
-    return parsed.select(
-        *[F.col(f"payload.{f}").alias(f) for f in PICTURE_FIELDS],
-        F.col("payload.url").alias("file_name"),
-        F.col("payload.hdurl").alias("hd_file_name"),
-        *stamp_columns(day),
-    )
+    fields = {f: f"payload.{f}" for f in PICTURE_FIELDS}
+    fields.update(file_name="payload.url", hd_file_name="payload.hdurl")
+    return project_fields(parsed, fields, keep=tuple(stamp_columns(day)))
 
 
 def flatten_asteroid(landed: DataFrame, body: str = "value", day: str = "ingest_day") -> DataFrame:
@@ -109,14 +112,11 @@ def flatten_asteroid(landed: DataFrame, body: str = "value", day: str = "ingest_
     parent. ``date`` is the approach's ``close_approach_date``.
     """
     parsed = parse_payload(landed, ASTEROID_PAYLOAD, body, keep=(day,))
-    objects = parsed.select(F.explode("payload.near_earth_objects").alias("o"), day)
-    approaches = objects.select("o", F.explode("o.close_approach_data").alias("a"), day)
-    return approaches.select(
-        F.col("o.id").alias("id"),
-        F.col("a.close_approach_date").alias("date"),
-        *[F.col(f"o.{f}").alias(f) for f in ASTEROID_OBJECT_FIELDS[1:]],
-        *stamp_columns(day),
-    )
+    objects = explode_nested(parsed, "payload.near_earth_objects", "o", keep=(day,))
+    approaches = explode_nested(objects, "o.close_approach_data", "a", keep=("o", day))
+    fields = {"id": "o.id", "date": "a.close_approach_date"}
+    fields.update({f: f"o.{f}" for f in ASTEROID_OBJECT_FIELDS[1:]})
+    return project_fields(approaches, fields, keep=tuple(stamp_columns(day)))
 
 
 def base_row_count(feed_name: str, body: str = "value") -> F.Column:
