@@ -7,9 +7,11 @@ A daily run of feed ``f`` for day ``d``:
 3. flattens day ``d`` of landing into the base table, replacing that partition;
 4. gate: fails when the base partition is empty;
 5. runs every target of ``f``. Partitioned targets check and type only the
-   base rows of ``d`` and replace their partition ``d``; dashboards read base
-   rows of all days up to ``d``, are replaced whole, and log only rejects
-   whose base row is from ``d``. Each target replaces its own error-log
+   base rows of ``d`` and replace their partition ``d``. Dashboards cover
+   all days up to ``d`` and are replaced whole; one that splits by day
+   (see :mod:`layerflow.plans.feeds`) stores day ``d``'s part and is rebuilt
+   from the parts of all days, so no history is grouped again. Rejects are
+   those of day ``d``'s base rows. Each target replaces its own error-log
    partitions for ``d`` in one statement.
 
 Every write replaces exactly what the run owns, so running a day again
@@ -39,14 +41,16 @@ from layerflow.operators.quality import (
     copy_groups,
     expand_copies,
 )
-from layerflow.plans.feeds import FEEDS, FeedSpec, TargetSpec, targets_from_rules
+from layerflow.plans.feeds import FEEDS, FeedSpec, TargetSpec, base_row_count, targets_from_rules
 from layerflow.plans.layers import (
     DEFAULT_OWNER,
     REPORT_DDL,
     CurateReport,
     _write_errors,
     base_table_def,
+    day_parts_def,
     stage,
+    write_dashboard_from_history,
     create_error_log,
     target_table_def,
 )
@@ -128,25 +132,48 @@ def daily_run(
     base = spark.table(layout.table("base", feed.base_table))
     work = f"{layout.root.rstrip('/')}/_staged/{feed.name}_{run_date.isoformat()}"
     day_groups = stage(spark, copy_groups(base.filter(_stamp_is(run_date))), f"{work}/day_groups")
-    history_groups = None
     reports = []
     for target in targets:
         table = target_table_def(spark, target)
         create_table(spark, layout, table)
+        kept, rejects = check_groups(day_groups, target.mandatory)
         if target.is_dashboard:
-            if history_groups is None:
-                history_groups = stage(spark, copy_groups(base.filter(_stamp_upto(run_date))), f"{work}/history_groups")
-            kept, rejects = check_groups(history_groups, target.mandatory)
-            rejects = rejects.filter(_stamp_is(run_date))
-            written = write_snapshot(spark, target.transform(kept), layout, table)
+            written = _refresh_dashboard(spark, layout, target, table, base, kept, run_date, work)
         else:
-            kept, rejects = check_groups(day_groups, target.mandatory)
             written = write_partition(spark, target.transform(kept), layout, table, date_partition(run_date))
         missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, "text")
         reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
     return reports
 
 
+def _refresh_dashboard(
+    spark: SparkSession,
+    layout: Layout,
+    target: TargetSpec,
+    table,
+    base: DataFrame,
+    day_kept: DataFrame,
+    run_date: dt.date,
+    work: str,
+) -> int:
+    """Rebuild a dashboard as it stands after ``run_date``; returns its rows.
+
+    A dashboard that splits by day stores the part of ``run_date`` (replacing
+    that partition, so a rerun changes nothing) and is rebuilt from the
+    parts of all days up to ``run_date``. Any other dashboard re-checks all
+    base history up to the run day.
+    """
+    if target.day_part is not None:
+        parts = day_parts_def(spark, target)
+        create_table(spark, layout, parts)
+        write_partition(spark, target.day_part(day_kept), layout, parts, date_partition(run_date))
+        upto = spark.table(layout.table("curated", parts.name)).filter(_stamp_upto(run_date))
+        return write_snapshot(spark, target.from_days(upto), layout, table)
+    history = stage(spark, copy_groups(base.filter(_stamp_upto(run_date))), f"{work}/history_groups")
+    kept, _ = check_groups(history, target.mandatory)
+    return write_snapshot(spark, target.transform(kept), layout, table)
+
+
 # ---------------------------------------------------------------- backfill
 
 # Rows a dashboard holds after day ``d``, from its kept rows stamped on or
@@ -192,7 +219,7 @@ def backfill_feed(
         kept, rejects = check_groups(groups, target.mandatory)
         out = target.transform(kept)
         if target.is_dashboard:
-            write_snapshot(spark, out, layout, table)
+            write_dashboard_from_history(spark, layout, target, kept, table)
             added, exists = _dashboard_rows_by_stamp(target, kept)
             upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
             daily = run_days.join(added.withColumnRenamed("stamp", "run_date"), "run_date", "left")
@@ -282,9 +309,11 @@ def _record_stream(spark: SparkSession, source_dir: str, feed: FeedSpec) -> Data
     return folder_record_stream(spark, source_dir, f"{feed.records_table}.parquet")
 
 
-def _ingest_day_bounds(spark: SparkSession, source_dir: str, feed: FeedSpec) -> tuple[dt.date, dt.date]:
-    r = read_records(spark, source_dir, feed.records_table).agg(F.min("ingest_day"), F.max("ingest_day")).first()
-    return r[0], r[1]
+def last_runnable_day(spark: SparkSession, source_dir: str, feed: FeedSpec) -> dt.date:
+    """Greatest ingest day whose records yield base rows, so both gates pass."""
+    recs = read_records(spark, source_dir, feed.records_table)
+    runnable = recs.filter(base_row_count(feed.name) > 0)
+    return runnable.agg(F.max("ingest_day")).first()[0]
 
 
 def backfill(spark: SparkSession, source_dir: str, layout: Layout, owner: str = DEFAULT_OWNER) -> DataFrame:
@@ -317,15 +346,16 @@ def error_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_feed_run(spark: SparkSession, source_dir: str, feed_name: str = "asteroid") -> DataFrame:
     """The last day's run of a feed, after the days before it were run.
 
-    Lands the feed, backfills every day before its greatest ingest day, then
-    runs that day end to end and returns its report, one row per target.
+    Lands the feed, backfills every day before the greatest ingest day that
+    passes both gates, then runs that day end to end and returns its report,
+    one row per target.
     """
     feed = FEEDS[feed_name]
     targets = _feed_targets(spark, source_dir)[feed_name]
     layout = run_layout(spark, f"daily_{feed_name}")
     create_layer_tables(spark, layout, targets)
     land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
-    _, last = _ingest_day_bounds(spark, source_dir, feed)
+    last = last_runnable_day(spark, source_dir, feed)
     backfill_feed(spark, layout, feed, targets, until=last - dt.timedelta(days=1))
     reports = daily_run(spark, layout, feed, targets, last, _record_stream(spark, source_dir, feed))
     return spark.createDataFrame([r.as_row() for r in reports], REPORT_DDL)
@@ -367,7 +397,7 @@ def rerun_day_unchanged(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = run_layout(spark, "rerun_day_unchanged")
     create_layer_tables(spark, layout, targets)
     land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
-    _, last = _ingest_day_bounds(spark, source_dir, feed)
+    last = last_runnable_day(spark, source_dir, feed)
     backfill_feed(spark, layout, feed, targets, until=last - dt.timedelta(days=1))
     daily_run(spark, layout, feed, targets, last, _record_stream(spark, source_dir, feed))
     first = _materialize_counts(spark, layout, "first")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -260,14 +260,46 @@ def hazard_approaches(kept: DataFrame) -> DataFrame:
 
 def hazard_dashboard(kept: DataFrame) -> DataFrame:
     """Reference id and ``uuid`` of every hazardous approach; no limit, no distinct."""
+    return hazard_rows_by_day(kept).select("neo_reference_id", "uuid", "hazardous")
+
+
+# ---------------------------------------------------------------- dashboards by day
+#
+# A row's identity includes its ingest day, so the kept rows of all days up
+# to ``d`` are the union of each day's kept rows. Both dashboards therefore
+# split into a part computed from one day's kept rows alone and a final step
+# over the parts, as an aggregate splits into partial and final steps. A
+# daily run stores its day's part and rebuilds the dashboard from the parts,
+# without grouping the whole history again.
+
+
+def hazard_rows_by_day(kept: DataFrame) -> DataFrame:
+    """Dashboard rows of the kept rows, with their ingest stamp (a row-wise filter)."""
     hazardous = filter_flag(kept, to_flag("is_potentially_hazardous_asteroid"))
     return hazardous.select(
         to_int32("neo_reference_id").alias("neo_reference_id"),
         md5_uuid("neo_reference_id").alias("uuid"),
         F.lit(True).alias("hazardous"),
+        *STAMP_COLUMNS,
     )
 
 
+def hazard_dashboard_from_days(parts: DataFrame) -> DataFrame:
+    """The hazard dashboard from its parts: all rows of all days."""
+    return parts.select("neo_reference_id", "uuid", "hazardous")
+
+
+def recent_by_day(kept: DataFrame, n: int = 5) -> DataFrame:
+    """Each ingest day's ``n`` newest kept rows, the only ones that can make the top ``n``.
+
+    The window limit is applied inside each task before the shuffle, so a
+    hot day costs ``n`` rows per task.
+    """
+    w = Window.partitionBy(*STAMP_COLUMNS).orderBy(*recent_order())
+    ranked = kept.select("date", "title", "explanation", *STAMP_COLUMNS).withColumn("_r", F.row_number().over(w))
+    return ranked.filter(F.col("_r") <= n).drop("_r")
+
+
 @dataclass(frozen=True)
 class TargetSpec:
     """One curated table built from a feed's base table."""
@@ -280,6 +312,8 @@ class TargetSpec:
     declared_key: tuple[str, ...]
     transform: Callable[[DataFrame], DataFrame] = field(compare=False)
     columns: tuple[str, ...] = ()
+    day_part: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
+    from_days: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
 
     @property
     def is_dashboard(self) -> bool:
@@ -310,9 +344,19 @@ TRANSFORMS: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]]
 }
 
 
+# Dashboards that split by day: (part of one day's kept rows, final step).
+DAY_PARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]] = {
+    "media_recent_stats": (recent_by_day, media_recent_stats),
+    "hazard_dashboard": (hazard_rows_by_day, hazard_dashboard_from_days),
+}
+
+
 def _preset(name, feed, mandatory, partitions, mode, key) -> TargetSpec:
     transform, columns = TRANSFORMS[name]
-    return TargetSpec(name, feed, tuple(mandatory), tuple(partitions), mode, tuple(key), transform, columns)
+    part, final = DAY_PARTS.get(name, (None, None))
+    return TargetSpec(
+        name, feed, tuple(mandatory), tuple(partitions), mode, tuple(key), transform, columns, part, final
+    )
 
 
 # The five curated targets. ``target_rules`` holds the same policy as data;
@@ -357,6 +401,7 @@ def targets_from_rules(rules: DataFrame) -> dict[str, TargetSpec]:
         if r.target not in TRANSFORMS:
             raise KeyError(f"no transform for target {r.target!r}")
         transform, columns = TRANSFORMS[r.target]
+        part, final = DAY_PARTS.get(r.target, (None, None))
         specs[r.target] = TargetSpec(
             r.target,
             r.feed,
@@ -366,5 +411,7 @@ def targets_from_rules(rules: DataFrame) -> dict[str, TargetSpec]:
             tuple(r.declared_key),
             transform,
             columns,
+            part,
+            final,
         )
     return specs

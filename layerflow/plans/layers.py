@@ -94,6 +94,13 @@ def target_table_def(spark: SparkSession, target: TargetSpec) -> TableDef:
     return table_def_from_frame("curated", target.name, target.transform(empty), target.partition_columns)
 
 
+def day_parts_def(spark: SparkSession, target: TargetSpec) -> TableDef:
+    """Definition of the per-day parts table of a dashboard that splits by day."""
+    feed = FEEDS[target.feed]
+    empty = spark.createDataFrame([], _ddl(base_table_def(spark, feed)))
+    return table_def_from_frame("curated", f"{target.name}_by_day", target.day_part(empty), STAMP_COLUMNS)
+
+
 def _ddl(table: TableDef) -> str:
     return ", ".join(f"`{n}` {t}" for n, t in table.columns)
 
@@ -190,13 +197,29 @@ def curate_all_history(
         table = target_table_def(spark, target)
         create_table(spark, layout, table)
         if target.is_dashboard:
-            written = write_snapshot(spark, out, layout, table)
+            written = write_dashboard_from_history(spark, layout, target, kept, table)
         else:
             written = write_all_partitions(spark, out, layout, table)
         reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
     return reports
 
 
+def write_dashboard_from_history(
+    spark: SparkSession, layout: Layout, target: TargetSpec, kept: DataFrame, table: TableDef
+) -> int:
+    """Rebuild a dashboard from all kept rows; returns its rows.
+
+    A dashboard that splits by day also gets its per-day parts table rebuilt,
+    so that later daily runs can refresh it from the parts.
+    """
+    if target.day_part is None:
+        return write_snapshot(spark, target.transform(kept), layout, table)
+    parts = day_parts_def(spark, target)
+    create_table(spark, layout, parts)
+    write_all_partitions(spark, target.day_part(kept), layout, parts)
+    return write_snapshot(spark, target.from_days(spark.table(layout.table("curated", parts.name))), layout, table)
+
+
 def create_error_log(spark: SparkSession, layout: Layout) -> TableDef:
     """Create the shared error log if absent."""
     table = error_log_def()
