@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from layerflow.functions import lenient_date, round_magnitude, strict_date, to_flag, to_int32, word_count
 from layerflow.operators.quality import COPIES, any_null, copy_groups, key_audit
+from layerflow.operators.summaries import grouped_min_max_mean
 from layerflow.plans.feeds import (
     ASTEROID,
     PICTURE,
     PICTURE_FIELDS,
-    recent_order,
     TARGETS,
+    recent_by_day,
+    recent_order,
 )
-from layerflow.operators.summaries import grouped_min_max_mean
 from layerflow.plans.layers import base_frame, curated_frame, kept_frame
 from layerflow.sources.messages import read_records
 
@@ -229,9 +230,8 @@ def media_recent_stats_history(spark: SparkSession, source_dir: str, n: int = 5)
        dashboard statistics.
     """
     kept = _kept(spark, source_dir, "media_recent_stats")
-    rows = kept.select(F.make_date("year", "month", "day").alias("stamp"), "date", "title", "explanation")
-    best = rows.withColumn("r", F.row_number().over(Window.partitionBy("stamp").orderBy(*recent_order())))
-    ranked = best.filter(F.col("r") <= n).withColumn("g", F.row_number().over(Window.orderBy(*recent_order())))
+    best = recent_by_day(kept, n).withColumn("stamp", F.make_date("year", "month", "day"))
+    ranked = best.withColumn("g", F.row_number().over(Window.orderBy(*recent_order())))
     cands = ranked.select(
         "stamp",
         F.struct(
