@@ -181,12 +181,14 @@ def curate_all_history(
     run_date: dt.date,
     owner: str = DEFAULT_OWNER,
     record_format: str = "text",
+    keep_day_parts: bool = True,
 ) -> list[CurateReport]:
     """Check and publish targets of one feed from all base history.
 
     The copy groups of the base table are computed once and shared by all
     targets. Each target's table is rebuilt and its rejects replace the
-    error-log partition of ``run_date``.
+    error-log partition of ``run_date``. ``keep_day_parts`` keeps the
+    per-day parts of dashboards for later daily runs on the same layout.
     """
     groups = stage(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_copy_groups")
     reports = []
@@ -197,7 +199,7 @@ def curate_all_history(
         table = target_table_def(spark, target)
         create_table(spark, layout, table)
         if target.is_dashboard:
-            written = write_dashboard_from_history(spark, layout, target, kept, table)
+            written = write_dashboard_from_history(spark, layout, target, kept, table, keep_day_parts)
         else:
             written = write_all_partitions(spark, out, layout, table)
         reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
@@ -205,14 +207,21 @@ def curate_all_history(
 
 
 def write_dashboard_from_history(
-    spark: SparkSession, layout: Layout, target: TargetSpec, kept: DataFrame, table: TableDef
+    spark: SparkSession,
+    layout: Layout,
+    target: TargetSpec,
+    kept: DataFrame,
+    table: TableDef,
+    keep_day_parts: bool = True,
 ) -> int:
     """Rebuild a dashboard from all kept rows; returns its rows.
 
-    A dashboard that splits by day also gets its per-day parts table rebuilt,
-    so that later daily runs can refresh it from the parts.
+    With ``keep_day_parts``, a dashboard that splits by day also gets its
+    per-day parts table rebuilt, so that later daily runs on the same layout
+    can refresh it from the parts. A one-off run that no daily run follows
+    can skip them.
     """
-    if target.day_part is None:
+    if target.day_part is None or not keep_day_parts:
         return write_snapshot(spark, target.transform(kept), layout, table)
     parts = day_parts_def(spark, target)
     create_table(spark, layout, parts)
@@ -246,7 +255,15 @@ def run_history_targets(
     for feed_name, targets in by_feed.items():
         feed = FEEDS[feed_name]
         reports += curate_all_history(
-            spark, layout, base_frame(spark, source_dir, feed), feed, targets, run_date, owner, record_format
+            spark,
+            layout,
+            base_frame(spark, source_dir, feed),
+            feed,
+            targets,
+            run_date,
+            owner,
+            record_format,
+            keep_day_parts=False,
         )
     return layout, reports
 
@@ -341,5 +358,7 @@ def curate_target(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = []
     for feed_name, targets in by_feed.items():
         feed = FEEDS[feed_name]
-        reports += curate_all_history(spark, layout, base_frame(spark, source_dir, feed), feed, targets, run_date)
+        reports += curate_all_history(
+            spark, layout, base_frame(spark, source_dir, feed), feed, targets, run_date, keep_day_parts=False
+        )
     return spark.createDataFrame([r.as_row() for r in reports], REPORT_DDL)
