@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions import decode_body, json_array_length, object_members, to_bigint, utc_day
 from layerflow.operators import triage
-from layerflow.plans.feeds import ASTEROID, FEEDS, PICTURE, base_row_count
+from layerflow.plans.feeds import ASTEROID, PICTURE, base_row_count
 from layerflow.sources.messages import read_records
 
 TOPIC_TABLES = (PICTURE, ASTEROID)
@@ -190,14 +190,6 @@ def partition_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def feed_of_topic(topic: str) -> str:
-    """Feed name of a topic of the presets."""
-    for f in FEEDS.values():
-        if f.topic == topic:
-            return f.name
-    raise KeyError(topic)
-
-
 # Plain SQL over the record tables (views picture_messages and
 # asteroid_pages) stating what message_lateness and ingest_volume_by_day
 # return; used to test them.

@@ -21,7 +21,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from layerflow.functions import decode_body
 
 # Columns of a topic record as kept for replay.
 RECORD_SCHEMA = StructType(
@@ -54,15 +53,6 @@ def read_records(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path(source_dir, name))
 
 
-def as_landed(records: DataFrame) -> DataFrame:
-    """What the landing job files for each record: body text and ingest day.
-
-    The body is decoded as UTF-8 with invalid bytes replaced; coordinates and
-    time stamps are not kept.
-    """
-    return records.select(decode_body("value").alias("value"), "ingest_day")
-
-
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
     """Read a landing set from its root, every line of every day.
 
