@@ -96,11 +96,13 @@ def test_upper_text_full_case_mapping(spark):
 
 
 def test_decode_body_replaces_invalid_bytes(spark):
+    # A body with a byte that is not valid UTF-8, corrupted on purpose for the test.
     got = one_column(spark, [bytearray(b"ab\xffcd"), None], decode_body, "b binary")
     assert got == ["ab�cd", None]
 
 
 def test_parse_object_is_strict(spark):
+    # Truncated, trailing-junk and otherwise broken bodies, made up for the test.
     bodies = ["{bad", '[{"date":"x"}]', "", '{"date":"a"} junk', '{"date":"a"},{"date":"b"}', "{'date':'q'}", '{"date": 10.40, "title": true}']
     got = one_column(spark, bodies, lambda c: parse_object(c, PICTURE_PAYLOAD))
     assert [None if g is None else (g.date, g.title) for g in got] == [
