@@ -33,6 +33,7 @@ from layerflow.sources.tables import (
     TableDef,
     create_table,
     error_log_def,
+    replace_present_partitions,
     table_def_from_frame,
     write_all_partitions,
     write_partition,
@@ -189,6 +190,11 @@ def curate_all_history(
     targets. Each target's table is rebuilt and its rejects replace the
     error-log partition of ``run_date``. ``keep_day_parts`` keeps the
     per-day parts of dashboards for later daily runs on the same layout.
+
+    The target's write mode decides what a partitioned table keeps:
+    ``overwrite`` replaces the whole table, ``append`` replaces only the
+    partitions the run has rows for, so other partitions stay and a rerun
+    changes nothing. Dashboards are always replaced whole.
     """
     groups = stage(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_copy_groups")
     reports = []
@@ -200,8 +206,10 @@ def curate_all_history(
         create_table(spark, layout, table)
         if target.is_dashboard:
             written = write_dashboard_from_history(spark, layout, target, kept, table, keep_day_parts)
-        else:
+        elif target.write_mode == "overwrite":
             written = write_all_partitions(spark, out, layout, table)
+        else:
+            written = replace_present_partitions(spark, out, layout, table)
         reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
     return reports
 

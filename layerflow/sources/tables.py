@@ -202,6 +202,43 @@ def write_all_partitions(spark: SparkSession, df: DataFrame, layout: Layout, tab
     return _insert(spark, clustered, layout.table(table.layer, table.name), spec, table.column_names)
 
 
+def replace_present_partitions(spark: SparkSession, df: DataFrame, layout: Layout, table: TableDef) -> int:
+    """Replace the partitions that ``df`` has rows for; leave all others alone.
+
+    This is the idempotent form of appending partitions: running the same
+    job again replaces what it wrote the first time. It writes to the
+    table's folder with a dynamic partition overwrite (a per-write option,
+    so the session's setting is untouched), then registers the partitions.
+    """
+    if not table.partition_columns:
+        return write_snapshot(spark, df, layout, table)
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    observed = df.select(*table.column_names).observe(obs, F.count(F.lit(1)).alias("rows"))
+    (
+        observed.hint("rebalance", *table.partition_columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*table.partition_columns)
+        .parquet(layout.path(table.layer, table.name))
+    )
+    name = layout.table(table.layer, table.name)
+    recover_partitions(spark, name)
+    spark.catalog.refreshTable(name)
+    return int(obs.get.get("rows", 0))
+
+
+def append_rows(spark: SparkSession, df: DataFrame, layout: Layout, table: TableDef) -> int:
+    """Plain append: add the rows of ``df`` to the table, keeping what is there.
+
+    Not idempotent: running it twice stores the rows twice. Jobs use
+    :func:`write_partition` or :func:`replace_present_partitions` instead.
+    """
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    observed = df.select(*table.column_names).observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed.write.insertInto(layout.table(table.layer, table.name), overwrite=False)
+    return int(obs.get.get("rows", 0))
+
+
 def date_partition(run_date: dt.date) -> dict[str, int]:
     """``year``, ``month`` and ``day`` partition values of a run date."""
     return {"year": run_date.year, "month": run_date.month, "day": run_date.day}

@@ -90,3 +90,18 @@ def test_runs_in_one_session_do_not_share_tables(spark, small_dir):
     alone = layers.error_log_all_targets(spark, small_dir).count()
     layers.curate_media_typed(spark, small_dir).count()
     assert layers.error_log_all_targets(spark, small_dir).count() == alone
+
+
+def test_append_mode_replaces_only_present_partitions(spark):
+    from layerflow.sources.tables import append_rows, replace_present_partitions
+
+    layout = Layout(tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix="t2")
+    create_table(spark, layout, TABLE)
+    rows = spark.createDataFrame([("x", 2024, 1, 1), ("y", 2024, 1, 2)], "a string, year int, month int, day int")
+    assert replace_present_partitions(spark, rows, layout, TABLE) == 2
+    later = spark.createDataFrame([("z", 2024, 1, 2), ("w", 2024, 1, 3), ("v", 2024, 1, 3)], "a string, year int, month int, day int")
+    replace_present_partitions(spark, later, layout, TABLE)
+    replace_present_partitions(spark, later, layout, TABLE)
+    assert counts(spark, layout) == {1: 1, 2: 1, 3: 2}
+    append_rows(spark, later.filter("day = 3"), layout, TABLE)
+    assert counts(spark, layout) == {1: 1, 2: 1, 3: 4}
