@@ -42,3 +42,27 @@ def test_day_filter_reaches_the_scan(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical(records.message_lateness(spark, small_dir))
     assert "value" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_object_filters_run_before_approaches_are_generated(spark, small_dir):
+    plan = physical(layers.curated_frame(spark, small_dir, "hazard_dashboard"))
+    lines = plan.split("\n")
+    inner = next(i for i, line in enumerate(lines) if "explode(o" in line)
+    filt = next(i for i, line in enumerate(lines) if "Filter" in line and "is_potentially_hazardous_asteroid" in line)
+    assert filt > inner  # printed below the inner explode, so it runs first
+
+
+def test_daily_base_read_prunes_partitions(spark, small_dir):
+    import tempfile
+
+    from layerflow.plans.daily import _stamp_is
+    from layerflow.plans.layers import base_table_def
+    from layerflow.sources.tables import Layout, create_table, write_all_partitions
+
+    layout = Layout(tempfile.mkdtemp(prefix="run-", dir="/tmp"), prefix="t3")
+    table = base_table_def(spark, FEEDS["picture"])
+    create_table(spark, layout, table)
+    write_all_partitions(spark, layers.base_frame(spark, small_dir, FEEDS["picture"]), layout, table)
+    day = spark.table(layout.table("base", table.name)).filter(_stamp_is(dt.date(2024, 3, 14)))
+    plan = physical(day)
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
