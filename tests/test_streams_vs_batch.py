@@ -82,3 +82,30 @@ def test_curate_over_many_batches_equals_batch_job(spark, odd_dir):
     _, rejects = quality_chain(layers.base_frame(spark, odd_dir, FEEDS["asteroid"]), ("id", "date", "name"))
     want = expand_copies(rejects).groupBy("error_type").count()
     assert multiset(errors) == multiset(want)
+
+
+def test_hourly_counts_close_hours_and_drop_late_records(spark):
+    import datetime as dt
+    import tempfile
+
+    from layerflow.streaming import jobs
+    from layerflow.streaming.sources import folder_record_stream
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ddl = "msg_offset bigint, topic_partition int, topic string, published_at timestamp, ingest_day date, value binary"
+    t0 = dt.datetime(2024, 1, 1, 10, 15)
+
+    def publish(times, offset):
+        rows = [(offset + i, 0, "feeds.picture.v1", t, t.date(), b"{}") for i, t in enumerate(times)]
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{run}/topic")
+
+    # first batch: two records at 10h and one ten days later, which moves the watermark past 10h
+    publish([t0, t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(days=10)], 0)
+    stream = folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1)
+    jobs.append_stream(jobs.hourly_counts(stream, lateness="1 day"), f"{run}/hours", f"{run}/ck")
+    # second batch: a record for 10h, later than the allowance, and one for a still-open hour
+    publish([t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(days=10, hours=1)], 10)
+    stream = folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1)
+    jobs.append_stream(jobs.hourly_counts(stream, lateness="1 day"), f"{run}/hours", f"{run}/ck")
+    got = {(r.hour_start, r.records) for r in spark.read.parquet(f"{run}/hours").collect()}
+    assert got == {(dt.datetime(2024, 1, 1, 10), 2)}
