@@ -215,16 +215,30 @@ def hourly_counts(records: DataFrame, lateness: str = "4 days") -> DataFrame:
     ).select("topic", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "records")
 
 
-def dedup_records(records: DataFrame, redelivery_window: str = "30 days") -> DataFrame:
+def dedup_records(records: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Pass each record (topic, partition, offset) on the first time it is seen.
 
-    Copies of a record share its broker time, so including ``published_at``
-    in the key lets the watermark evict a record's state once redeliveries
-    can no longer arrive; state holds the records of the last
-    ``redelivery_window`` of broker time.
+    By default the key of every record seen is kept in the query's state,
+    so a record is never lost and never passed twice, however late or out
+    of order it arrives. That state grows with the number of distinct
+    records; at scale run it on the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps state
+    on disk.
+
+    ``redelivery_window`` (broker time, such as ``"30 days"``) bounds the
+    state instead: copies of a record share its broker time, so the key can
+    be evicted once the watermark passes it. The price is that Spark drops
+    any record whose broker time is older than the watermark, first copies
+    included, so use it only when the source delivers records in broker-time
+    order within that window.
     """
-    keyed = records.withWatermark("published_at", redelivery_window)
-    return keyed.dropDuplicates(["topic", "topic_partition", "msg_offset", "published_at"]).select(
+    keys = ["topic", "topic_partition", "msg_offset"]
+    if redelivery_window is None:
+        deduped = records.dropDuplicates(keys)
+    else:
+        keyed = records.withWatermark("published_at", redelivery_window)
+        deduped = keyed.dropDuplicates([*keys, "published_at"])
+    return deduped.select(
         "topic", "topic_partition", "msg_offset", "ingest_day", decode_body("value").alias("value")
     )
 

@@ -109,3 +109,29 @@ def test_hourly_counts_close_hours_and_drop_late_records(spark):
     jobs.append_stream(jobs.hourly_counts(stream, lateness="1 day"), f"{run}/hours", f"{run}/ck")
     got = {(r.hour_start, r.records) for r in spark.read.parquet(f"{run}/hours").collect()}
     assert got == {(dt.datetime(2024, 1, 1, 10), 2)}
+
+
+def test_dedup_across_batches_and_a_restart(spark, odd_dir):
+    import tempfile
+
+    from layerflow.sources.messages import read_records
+    from layerflow.streaming import jobs
+    from layerflow.streaming.sources import folder_record_stream, publish_records
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_records(read_records(spark, odd_dir, "picture_messages"), f"{run}/topic", 6)
+
+    def writer():
+        deduped = jobs.dedup_records(folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1))
+        return (
+            deduped.writeStream.format("parquet")
+            .option("path", f"{run}/out")
+            .option("checkpointLocation", f"{run}/ck")
+        )
+
+    jobs.stop_after_first_commit(writer().start())
+    jobs.drain(writer().trigger(availableNow=True).start())
+    out = spark.read.parquet(f"{run}/out")
+    keys = out.select("topic", "topic_partition", "msg_offset")
+    distinct = read_records(spark, odd_dir, "picture_messages").select("topic", "topic_partition", "msg_offset").distinct()
+    assert out.count() == distinct.count() == keys.distinct().count()
