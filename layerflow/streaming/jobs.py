@@ -164,7 +164,7 @@ def append_stream(frame: DataFrame, root: str, checkpoint: str, timeout_s: float
 # ---------------------------------------------------------------- running aggregates
 
 
-def _batch_folder_sink(root: str) -> Callable[[DataFrame, int], None]:
+def batch_folder_sink(root: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to ``root/batch_id=N``, replaced on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -194,7 +194,7 @@ def update_stream(frame: DataFrame, root: str, checkpoint: str, timeout_s: float
     """Run a stateful aggregate in update mode, each batch's changed rows to its own folder."""
     query = (
         frame.writeStream.outputMode("update")
-        .foreachBatch(_batch_folder_sink(root))
+        .foreachBatch(batch_folder_sink(root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

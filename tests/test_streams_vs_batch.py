@@ -135,3 +135,29 @@ def test_dedup_across_batches_and_a_restart(spark, odd_dir):
     keys = out.select("topic", "topic_partition", "msg_offset")
     distinct = read_records(spark, odd_dir, "picture_messages").select("topic", "topic_partition", "msg_offset").distinct()
     assert out.count() == distinct.count() == keys.distinct().count()
+
+
+def test_triage_counts_across_batches_and_a_restart(spark, odd_dir):
+    import tempfile
+
+    from layerflow.sources.messages import read_records
+    from layerflow.streaming import jobs
+    from layerflow.streaming.sources import folder_record_stream, publish_records
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_records(read_records(spark, odd_dir, "picture_messages"), f"{run}/topic", 6)
+
+    def writer():
+        counts = jobs.triage_counts(folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1))
+        return (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(jobs.batch_folder_sink(f"{run}/counts"))
+            .option("checkpointLocation", f"{run}/ck")
+        )
+
+    jobs.stop_after_first_commit(writer().start())
+    jobs.drain(writer().trigger(availableNow=True).start())
+    got = jobs.latest_per_key(spark, f"{run}/counts", ["topic", "ingest_day", "status"])
+    batch = records.response_triage(spark, odd_dir).filter("topic = 'feeds.picture.v1'")
+    assert multiset(got) == multiset(batch.groupBy("topic", "ingest_day", "status").count())
+    assert spark.read.parquet(f"{run}/counts").select("batch_id").distinct().count() > 1
