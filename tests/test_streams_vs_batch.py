@@ -161,3 +161,29 @@ def test_triage_counts_across_batches_and_a_restart(spark, odd_dir):
     batch = records.response_triage(spark, odd_dir).filter("topic = 'feeds.picture.v1'")
     assert multiset(got) == multiset(batch.groupBy("topic", "ingest_day", "status").count())
     assert spark.read.parquet(f"{run}/counts").select("batch_id").distinct().count() > 1
+
+
+def test_streamed_base_across_batches_and_a_restart(spark, odd_dir):
+    import tempfile
+
+    from layerflow.sources.messages import read_records
+    from layerflow.streaming import jobs
+    from layerflow.streaming.sources import folder_record_stream, publish_records
+
+    feed = FEEDS["asteroid"]
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_records(read_records(spark, odd_dir, feed.records_table), f"{run}/topic", 5)
+
+    def writer():
+        base = feed.flatten(folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1))
+        return (
+            base.writeStream.format("parquet")
+            .partitionBy("year", "month", "day")
+            .option("path", f"{run}/base")
+            .option("checkpointLocation", f"{run}/ck")
+        )
+
+    jobs.stop_after_first_commit(writer().start())
+    jobs.drain(writer().trigger(availableNow=True).start())
+    got = spark.read.parquet(f"{run}/base").select(*feed.base_columns)
+    assert multiset(got) == multiset(layers.base_frame(spark, odd_dir, feed))
