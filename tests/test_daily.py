@@ -32,3 +32,22 @@ def test_last_daily_run_dashboard_equals_history(spark, odd_dir):
     typed = layers.curated_frame(spark, odd_dir, "approach_typed")
     on_last = typed.filter(F.make_date("year", "month", "day") == F.lit(last)).count()
     assert report["approach_typed"].rows_written == on_last
+
+
+def test_drop_layer_keeps_files_and_other_layers(spark, odd_dir):
+    import os
+
+    from layerflow.sources.tables import drop_layer, run_layout
+
+    layout = run_layout(spark, "drop_check")
+    targets = list(layers.TARGETS.values())
+    daily.create_layer_tables(spark, layout, targets)
+    layers.write_all_partitions(
+        spark, layers.base_frame(spark, odd_dir, FEEDS["picture"]), layout, layers.base_table_def(spark, FEEDS["picture"])
+    )
+    dropped = {r.table_name for r in drop_layer(spark, layout, "base").collect()}
+    assert dropped == {"picture_base", "asteroid_base"}
+    assert not spark.catalog.databaseExists(layout.database("base"))
+    assert spark.catalog.tableExists(layout.table("curated", "media_typed"))
+    assert os.listdir(layout.path("base", "picture_base"))
+    assert spark.read.parquet(layout.path("base", "picture_base")).count() > 0
