@@ -16,17 +16,19 @@ may lie in several sequences. Repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from layerflow.llm.tables import read_table
 
@@ -35,15 +37,10 @@ END_TOKEN = 0
 GROUP_TOKENS = 1 << 21
 #: Cost of a piece of n tokens: n + n * n / BALANCE; both parts are equal at BALANCE tokens.
 BALANCE = 1024
-#: Tokenised words that a worker remembers.
-CACHE_WORDS = 300_000
-
-#: Characters that Unicode calls white space.
-_SPACE = "".join(
-    map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-#: A tokenizer that only starts new words before white space treats each of these pieces on its own.
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space longer than this is left to the slower, exact tokenizer.
+LONG_SPACE = re.compile(r"\s{50000}")
+#: How byte-level BPE splits a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PACKED = {
     "start": T.LongType(),
@@ -55,31 +52,36 @@ PACKED = {
 }
 
 
-class TokenCache(dict):
-    """Token ids of pieces of text as bytes, four to an id, low byte first."""
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+class ByteLevelTokenizer:
+    """Token ids of a byte-level BPE tokenizer file.
 
-    def learn(self, pieces: set[str]) -> None:
-        new = [piece for piece in pieces if piece not in self]
-        if len(self) + len(new) > CACHE_WORDS:
-            self.clear()
-            new = list(pieces)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[piece] = np.array(found.ids, "<u4").tobytes()
+    Merging by rank gives the same ids several times faster than the file's
+    own library, which remains in use for texts that the fast one can't split.
+    """
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text and the end token."""
-        end = np.array([END_TOKEN], "<u4").tobytes()
-        split = [_PIECES.findall(text) if text else [] for text in texts]
-        self.learn(set(chain.from_iterable(split)))
-        for pieces in split:
-            yield b"".join(map(self.__getitem__, pieces)) + end
+    def __init__(self, tokenizer_json: str):
+        self.exact = Tokenizer.from_str(tokenizer_json)
+        self.exact.encode_special_tokens = True
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [byte for byte in range(256) if byte not in printable]
+        byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+        special = {token["content"] for token in json.loads(tokenizer_json)["added_tokens"]}
+        ranks = {bytes(map(byte_of.get, token)): rank for token, rank in vocabulary.items() if token not in special}
+        self.fast = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> list[int]:
+        if not text:
+            return []
+        if len(text) >= 50_000 and LONG_SPACE.search(text):
+            return self.exact.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(tokenizer_json: str) -> ByteLevelTokenizer:
+    """One tokenizer per worker process, kept between its tasks."""
+    return ByteLevelTokenizer(tokenizer_json)
 
 
 def piece_cost(tokens: int) -> float:
@@ -116,7 +118,9 @@ def powers_of_two(tokens: int) -> list[int]:
     return [1 << bit for bit in reversed(range(tokens.bit_length())) if tokens >> bit & 1]
 
 
-def pack(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """One row per piece: doc_id and the columns of ``PACKED``.
 
     ``start`` is the number of the document's tokens before the piece, ``ids``
@@ -127,7 +131,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, doc_id:
     id_field = docs.schema[doc_id]
 
     def packed(batches):
-        cache = TokenCache(shared.value)
+        tokenizer = load_tokenizer(shared.value)
         sequences = TaskContext.get().partitionId() << 33
         # Tokens not yet packed: id of the document, its ids, tokens of it packed before, all its tokens.
         waiting: list[tuple[object, bytes, int, int]] = []
@@ -163,11 +167,10 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, doc_id:
         id_type = None
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for name, ids in zip(part.column(0).to_pylist(), cache.encode(part.column(1).to_pylist()), strict=True):
-                    waiting.append((name, ids, 0, len(ids) // 4))
-                    held += len(ids) // 4
+            for name, text in zip(batch.column(0), batch.column(1), strict=True):
+                ids = np.array([*tokenizer.encode(text.as_py()), END_TOKEN], "<u4").tobytes()
+                waiting.append((name.as_py(), ids, 0, len(ids) // 4))
+                held += len(ids) // 4
                 if held >= GROUP_TOKENS:
                     yield rows(last=False)
         if held:
