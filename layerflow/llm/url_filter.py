@@ -35,8 +35,8 @@ RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
-#: Words of the segmentation model, the most frequent ones; others count as unknown.
-LEXICON_WORDS = 50_000
+#: A word belongs to the segmentation model if it is one in this many of all words or more; so at most as many do.
+LEXICON_SHARE = 200_000
 LONGEST_WORD = 24
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,7 +61,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def lexicon(texts: DataFrame, text: str) -> dict[str, int]:
-    """The most frequent words of all texts with their counts."""
+    """Words that make up one in ``LEXICON_SHARE`` words of all texts or more, with their counts."""
 
     def count(batches):
         for batch in batches:
@@ -73,7 +73,9 @@ def lexicon(texts: DataFrame, text: str) -> dict[str, int]:
             yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], names=["word", "n"])
 
     counts = texts.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {row.word: row.n for row in counts.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).collect()}
+    counts = staged(counts, "urls")
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / LEXICON_SHARE
+    return {row.word: row.n for row in counts.filter(F.col("n") >= least).collect()}
 
 
 def segment(name: str, words: dict[str, int], total: int) -> list[str]:

@@ -46,11 +46,16 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
 
     def owner(self) -> np.ndarray:
         """The document of each word."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def stems(self, length: int) -> np.ndarray:
+        """Hash of the first ``length`` bytes of each word; of the whole word if it is shorter."""
+        return _range_hashes(self.sums, self.starts, np.minimum(self.ends, self.starts + length))
+
     def joined(self, first: int, count: int) -> bytes:
         """``count`` words from word ``first`` on, joined by single spaces."""
         return b" ".join(
@@ -101,6 +106,11 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def _range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte range, wherever it lies, from running sums of the bytes."""
+    return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
+
+
 def document_runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of true bytes; a run never crosses into the next document."""
     begins, stops = inside.copy(), inside.copy()
@@ -117,11 +127,10 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Word
     text = LOWER[data]
     inside = kind[text]
     starts, ends = document_runs(inside, offsets)
-    powers, inverses = _power_tables(len(text) + 1)
+    powers, _ = _power_tables(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers[: len(text)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(text, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
+    return Words(text, offsets, starts, ends, np.searchsorted(starts, offsets), _range_hashes(sums, starts, ends), sums)
 
 
 def column_words(column: pa.Array, kind: np.ndarray) -> Iterator[tuple[int, Words]]:
