@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.llm.tables import read_table, staged, unused_name, with_array
-from layerflow.llm.words import NOT_SPACE, column_words
+from layerflow.llm.words import NOT_SPACE, column_words, mix
 
 LABELLED_DOCS = 20_000
 #: Documents below this probability of being good are rejected.
@@ -54,14 +54,11 @@ def text_features(column: pa.Array) -> np.ndarray:
         letters = _LETTER[raw]
         digits = (raw >= 48) & (raw < 58)
         spaces = ~NOT_SPACE[raw]
-        pairs = np.unique(np.column_stack([owner.astype(np.uint64), words.hashes]), axis=0, return_counts=True) if len(owner) else None
-        distinct, most = np.zeros(docs), np.zeros(docs)
-        if pairs:
-            document = pairs[0][:, 0].astype(np.int64)
-            distinct = np.bincount(document, minlength=docs)
-            np.maximum.at(most, document, pairs[1])
+        _, place, times = np.unique(mix(words.hashes + owner.astype(np.uint64)), return_index=True, return_counts=True)
+        distinct, most = np.bincount(owner[place], minlength=docs), np.zeros(docs)
+        np.maximum.at(most, owner[place], times)
         same = np.concatenate(([False], (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])))[: len(owner)]
-        bare = np.bincount(owner, ~_wordy(words), docs) if len(owner) else np.zeros(docs)
+        bare = np.bincount(owner, ~_wordy(words), docs)
         length = np.log1p(np.diff(words.bounds))
         rows.append(
             np.column_stack(
@@ -73,7 +70,7 @@ def text_features(column: pa.Array) -> np.ndarray:
                     np.exp(-np.diff(words.bounds) / 10),
                     distinct / count,
                     most / count,
-                    (np.bincount(owner, same, docs) if len(owner) else np.zeros(docs)) / count,
+                    np.bincount(owner, same, docs) / count,
                     bare / count,
                     distinct / count * length,
                 ]
