@@ -5,6 +5,7 @@ from layerflow.functions.casts import (
     round_magnitude,
     strict_date,
     to_bigint,
+    to_double,
     to_flag,
     to_int32,
     truncate_mean,
@@ -32,6 +33,7 @@ __all__ = [
     "serialize_record",
     "strict_date",
     "to_bigint",
+    "to_double",
     "to_flag",
     "to_int32",
     "truncate_mean",

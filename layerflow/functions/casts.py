@@ -15,6 +15,15 @@ from layerflow.functions._util import as_col
 # day (padding optional), and after the day any text starting with a space or T.
 LENIENT_DATE_PATTERN = r"(?s)^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$"
 
+# A decimal number as JSON or people write it: no type suffix, no hexadecimal, no name.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def to_double(text: Column | str) -> Column:
+    """64-bit float from the text of a decimal number; ``429f`` or ``0x1p3`` give NULL."""
+    c = as_col(text)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+
 
 def lenient_date(text: Column | str) -> Column:
     """Read a date leniently: ``2023``, ``2023-6-2``, ``2024-03-05T10:00``.
@@ -51,8 +60,8 @@ def round_magnitude(text: Column | str) -> Column:
     float nearest to 10.45 lies just below it. Text that is not a number, NaN
     included, gives NULL.
     """
-    f = as_col(text).try_cast("float")
-    return F.when(~F.isnan(f), F.round(f, 1)).cast("float")
+    c = as_col(text)
+    return F.when(c.rlike(NUMBER_PATTERN), F.round(c.try_cast("float"), 1)).cast("float")
 
 
 def to_flag(text: Column | str) -> Column:

@@ -1,18 +1,16 @@
 """Strict JSON reading on top of ``from_json``.
 
 ``from_json`` is lenient on its own: it accepts single quotes, ignores text
-after the first value and reads two concatenated objects as one. Wrapping the
-body in ``[`` and ``]`` and reading an array makes the parser check the whole
-text: truncated text, trailing junk and several values all fail the parse,
-and a body holds a single well-formed value exactly when the array has one
-element.
+after the first value and reads two concatenated objects as one. The body is
+therefore read as a member of an object that ends with a marker: the parser
+reaches the marker only when the body is one well-formed value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructField, StructType
 
 from layerflow.functions._util import as_col, let
 
@@ -20,9 +18,14 @@ from layerflow.functions._util import as_col, let
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Member that follows the body; a name that bodies won't hold.
+END_MARKER = "layerflow-end-of-body"
+
+
 def _single(text: Column, element: DataType) -> Column:
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(element), STRICT_JSON)
-    return let(arr, lambda a: F.when(F.size(a) == 1, a.getItem(0)))
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{END_MARKER}":1}}'))
+    schema = StructType([StructField("value", element), StructField(END_MARKER, IntegerType())])
+    return let(F.from_json(wrapped, schema, STRICT_JSON), lambda o: F.when(o[END_MARKER] == 1, o["value"]))
 
 
 def parse_object(text: Column | str, schema: DataType) -> Column:

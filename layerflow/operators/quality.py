@@ -32,9 +32,8 @@ COPIES = "copies"
 MISSING_MANDATORY = "missing_mandatory"
 DUPLICATE = "duplicate"
 
-# Rows of one reject group expanded by a single task; larger groups are cut
-# into chunks of this many copies and the chunks are spread over tasks.
-EXPAND_CHUNK_ROWS = 50_000
+# Copies of one reject group that are expanded together; chunks are spread over tasks.
+EXPAND_CHUNK_ROWS = 10_000
 
 ERROR_LOG_COLUMNS = (
     "target",
@@ -114,24 +113,20 @@ def quality_chain(df: DataFrame, mandatory: Sequence[str]) -> tuple[DataFrame, D
 def expand_copies(df: DataFrame, count_col: str = COPIES, chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
     """Repeat each row ``count_col`` times; rows with a count of 0 or less vanish.
 
-    Groups up to ``chunk_rows`` are expanded where they are. Larger groups are
-    first cut into chunks, the chunk rows are spread round-robin over tasks,
-    and each task expands its chunks, so no task has to emit a whole hot
-    group.
+    Every group is cut into chunks of at most ``chunk_rows`` copies and the
+    chunks are dealt out by hash over a fixed number of tasks before they are
+    expanded, so no task has to emit a whole hot group.
     """
-    n = F.col(count_col)
-    small = df.filter((n > 0) & (n <= chunk_rows)).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long")))
-    )
-    big = (
-        df.filter(n > chunk_rows)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk_rows).cast("long"))))
-        .withColumn("_len", F.least(F.lit(chunk_rows).cast("long"), n.cast("long") - F.col("_chunk") * chunk_rows))
-        .repartition(F.col("_chunk"))
+    n = F.col(count_col).cast("long")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.filter(n > 0)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows))))
+        .repartition(tasks, F.xxhash64(*df.columns), F.col("_chunk"))
+        .withColumn("_len", F.least(F.lit(chunk_rows).cast("long"), n - F.col("_chunk") * chunk_rows))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len"))))
-        .drop("_chunk", "_len")
+        .drop("_chunk", "_len", "_copy")
     )
-    return small.unionByName(big).drop("_copy")
 
 
 def error_records(

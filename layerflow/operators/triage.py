@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from layerflow.functions import decode_body, object_members
+from layerflow.functions import decode_body, object_members, to_double
 from layerflow.functions._util import let
 
 OK = "ok"
@@ -37,7 +37,7 @@ def body_status(body: Column | str) -> Column:
 
 
 def _status_of_members(members: Column) -> Column:
-    code = members.getItem("code").try_cast("double")
+    code = to_double(members.getItem("code"))
     error_code = F.get_json_object(members.getItem("error"), "$.code")
     failed = F.map_contains_key(members, "code") | F.map_contains_key(members, "error")
     rate = (code == 429) | F.upper(error_code).contains("RATE")

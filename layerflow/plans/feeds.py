@@ -32,6 +32,8 @@ from layerflow.functions import (
     url_file_name,
     word_count,
 )
+from layerflow.functions._util import let
+from layerflow.functions.json import STRICT_JSON
 from layerflow.operators.flatten import (
     STAMP_COLUMNS,
     explode_nested,
@@ -60,24 +62,27 @@ ASTEROID_OBJECT_FIELDS = (
     "is_potentially_hazardous_asteroid",
     "is_sentry_object",
 )
-ASTEROID_PAYLOAD = StructType(
-    [
-        StructField(
-            "near_earth_objects",
-            ArrayType(
-                StructType(
-                    _strings(*ASTEROID_OBJECT_FIELDS)
-                    + [
-                        StructField(
-                            "close_approach_data",
-                            ArrayType(StructType(_strings("close_approach_date"))),
-                        )
-                    ]
-                )
-            ),
-        )
-    ]
+ASTEROID_OBJECT = StructType(
+    _strings(*ASTEROID_OBJECT_FIELDS)
+    + [StructField("close_approach_data", ArrayType(StructType(_strings("close_approach_date"))))]
 )
+ASTEROID_PAYLOAD = StructType([StructField("near_earth_objects", ArrayType(ASTEROID_OBJECT))])
+ASTEROID_TEXTS = StructType([StructField("near_earth_objects", ArrayType(StringType()))])
+
+
+def page_payload(body: str = "value") -> F.Column:
+    """A page as a struct of its ``near_earth_objects``; elements that are not objects are NULL.
+
+    One odd element makes the typed reading of the whole array fail. Only
+    such pages are read again, element by element.
+    """
+    again = F.transform(
+        parse_object(decode_body(body), ASTEROID_TEXTS).getField("near_earth_objects"),
+        lambda element: F.from_json(element, ASTEROID_OBJECT, STRICT_JSON),
+    )
+    typed = parse_object(decode_body(body), ASTEROID_PAYLOAD)
+    return let(typed, lambda page: F.struct(F.coalesce(page["near_earth_objects"], again).alias("near_earth_objects")))
+
 
 PICTURE_BASE_COLUMNS = PICTURE_FIELDS + ("file_name", "hd_file_name") + STAMP_COLUMNS
 ASTEROID_BASE_COLUMNS = (
@@ -111,7 +116,7 @@ def flatten_asteroid(landed: DataFrame, body: str = "value", day: str = "ingest_
     A missing, NULL or empty array at either level gives no rows for its
     parent. ``date`` is the approach's ``close_approach_date``.
     """
-    parsed = parse_payload(landed, ASTEROID_PAYLOAD, body, keep=(day,))
+    parsed = landed.select(page_payload(body).alias("payload"), day)
     objects = explode_nested(parsed, "payload.near_earth_objects", "o", keep=(day,))
     approaches = explode_nested(objects, "o.close_approach_data", "a", keep=("o", day))
     fields = {"id": "o.id", "date": "a.close_approach_date"}
@@ -127,7 +132,7 @@ def base_row_count(feed_name: str, body: str = "value") -> F.Column:
     """
     if feed_name == "picture":
         return F.lit(1).cast("long")
-    objects = parse_object(decode_body(body), ASTEROID_PAYLOAD).getField("near_earth_objects")
+    objects = page_payload(body)["near_earth_objects"]
     return F.coalesce(
         F.aggregate(
             objects,

@@ -105,7 +105,7 @@ def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     Bodies that are not one JSON object fall under a NULL set of names.
     """
     recs = all_records(spark, source_dir)
-    names = F.array_sort(F.map_keys(object_members(decode_body("value"))))
+    names = F.array_sort(F.array_distinct(F.map_keys(object_members(decode_body("value")))))
     return recs.groupBy("topic", names.alias("field_names")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("ingest_day").alias("first_ingest_day"),

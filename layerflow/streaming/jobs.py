@@ -19,9 +19,11 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from layerflow.functions import decode_body, md5_uuid, strict_date, to_flag, to_int32, utc_hour
 from layerflow.operators import triage
@@ -49,13 +51,19 @@ def drain(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> int:
     Fails when the query did not finish within ``timeout_s`` (it is stopped)
     or ended with an error.
     """
-    finished = query.awaitTermination(timeout_s)
+    # A query remembers its last 100 batches only, so they are added up as it runs.
+    taken: dict[int, int] = {}
+    deadline = time.monotonic() + timeout_s
+    finished = False
+    while not finished and time.monotonic() < deadline:
+        finished = query.awaitTermination(min(0.5, timeout_s))
+        taken.update((p["batchId"], int(p["numInputRows"])) for p in query.recentProgress)
     if not finished:
         query.stop()
         raise StreamNotDrained(f"stream {query.name or query.id} not drained in {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
-    return sum(int(p["numInputRows"]) for p in query.recentProgress)
+    return sum(taken.values())
 
 
 def stop_after_first_commit(query: StreamingQuery, timeout_s: float = DEFAULT_TIMEOUT_S) -> int:
@@ -291,7 +299,7 @@ def curate_batches(
         )
         kept_path = f"{root}/kept/batch_id={batch_id}"
         marked.filter(~F.col("_seen")).select(*columns).write.mode("overwrite").partitionBy(*stamp).parquet(kept_path)
-        new = spark.read.parquet(kept_path).select(*columns)
+        new = spark.read.schema(candidates.select(*columns).schema).parquet(kept_path).select(*columns)
         approach_typed(new).write.mode("overwrite").parquet(f"{root}/typed/batch_id={batch_id}")
         duplicates = marked.select(
             *columns,
@@ -326,9 +334,11 @@ def _kept_state(spark: SparkSession, path: str, batch_id: int, days: list[tuple]
     if not days:
         return spark.createDataFrame([], schema)
     try:
-        state = spark.read.parquet(path)
-    except Exception:  # no kept rows yet: the folder does not exist
-        return spark.createDataFrame([], schema)
+        state = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no kept rows yet
     wanted = [dt.date(*d) for d in days]
     return state.filter(
         (F.col("batch_id") < batch_id) & F.make_date("year", "month", "day").isin(wanted)
