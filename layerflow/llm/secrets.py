@@ -41,6 +41,8 @@ MIN_SAMPLE = 12
 MIN_RATIO = 10.0
 #: A string of fewer different symbols is a repetition, not a random string.
 MIN_DISTINCT = 8
+#: Transitions that the plain frequencies of symbols count for in each context.
+FALLBACK = 10.0
 
 SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/="
 _CODE = np.full(256, -1, np.int64)
@@ -150,10 +152,13 @@ def train(samples: DataFrame) -> np.ndarray:
         .groupBy("label", "before", "after")
         .agg(F.sum("n").alias("n"))
     )
-    counts = np.full((2, _STATES, _STATES), 0.5)
+    counts = np.zeros((2, _STATES, _STATES - 1))
     for row in found.toLocalIterator():
         counts[row.label, row.before, row.after] += row.n
-    logs = np.log(counts[:, :, :-1] / counts[:, :, :-1].sum(axis=2, keepdims=True))
+    # A rarely seen context falls back on how often each symbol occurs at all.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    counts += FALLBACK * single / single.sum(axis=2, keepdims=True)
+    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
     return logs[1] - logs[0]
 
 

@@ -3,9 +3,10 @@
 Balanced label propagation: documents start spread over all shards; in each
 round every document wants to join the shard that holds most of its linked
 neighbours. As many may move from one shard to another as move back, plus what
-room the target has below its quota. At the end all documents are put in order
-of shard and link and cut into equal parts, unlinked documents at the borders,
-so counts differ by one row at most and few links are cut.
+room the target has below its quota. Unlinked documents then fill the room that
+is left. At the end all documents are put in order of shard and link and cut
+into equal parts, unlinked documents at the borders, so counts differ by one
+row at most and few links are cut.
 
 Documents that share a ``link`` value are linked; a NULL link links nothing. A
 group too large for one shard fills several. Rounds exchange counts per (link,
@@ -22,11 +23,9 @@ from layerflow.llm.tables import read_table, staged
 
 SHARDS = 8
 ROUNDS = 4
-#: Rows above an equal share that a shard may hold between rounds.
-SLACK = 0.05
 
 
-def _propagated(rows: DataFrame, shards: int, turn: int) -> DataFrame:
+def _propagated(rows: DataFrame, shards: int, quota: float, turn: int) -> DataFrame:
     """One round: (…, shard, linked) after the moves that quotas allow."""
     votes = rows.filter("link is not null").groupBy("link", "shard").agg(F.count("*").alias("votes"))
     favourite = F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard")))
@@ -40,9 +39,8 @@ def _propagated(rows: DataFrame, shards: int, turn: int) -> DataFrame:
         .withColumn("wish", F.coalesce("wish", "shard")),
         "sharding",
     )
-    flow = {(r.shard, r.wish): r.n for r in wanted.groupBy("shard", "wish").agg(F.count("*").alias("n")).collect()}
+    flow = {(r.shard, r.wish): r.n for r in wanted.filter("linked").groupBy("shard", "wish").agg(F.count("*").alias("n")).collect()}
     load = [sum(n for (start, _), n in flow.items() if start == shard) for shard in range(shards)]
-    quota = (1 + SLACK) * sum(load) / shards
     share = {}
     for (start, end), n in flow.items():
         if start != end:
@@ -61,7 +59,14 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     rows = staged(docs.withColumn("shard", start).withColumn("linked", F.lit(False)), "sharding")
     total = rows.count()
     for turn in range(rounds):
-        rows = _propagated(rows, shards, turn)
+        rows = _propagated(rows, shards, total / shards, turn)
+    linked = {r["shard"]: r["count"] for r in rows.filter("linked").groupBy("shard").count().collect()}
+    room = [max(0.0, total / shards - linked.get(shard, 0)) for shard in range(shards)]
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("room")), F.lit(1_000_000)) / 1_000_000 * sum(room)
+    filler = F.lit(shards - 1)
+    for shard in reversed(range(shards - 1)):
+        filler = F.when(draw < sum(room[: shard + 1]), shard).otherwise(filler)
+    rows = rows.withColumn("shard", F.when(F.col("linked"), F.col("shard")).otherwise(filler))
     border = F.when(F.col("linked"), 1).otherwise(2 * F.pmod(F.xxhash64("doc_id", F.lit("border")), F.lit(2)))
     order = ["shard", "border", "link", "doc_id"]
     ordered = staged(
