@@ -11,7 +11,7 @@ from layerflow.functions.casts import (
     truncate_mean,
 )
 from layerflow.functions.ids import md5_uuid
-from layerflow.functions.json import json_array_length, object_members, parse_object
+from layerflow.functions.json import object_members, parse_object
 from layerflow.functions.text import (
     decode_body,
     record_json,
@@ -23,7 +23,6 @@ from layerflow.functions.text import (
 
 __all__ = [
     "decode_body",
-    "json_array_length",
     "lenient_date",
     "md5_uuid",
     "object_members",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, MapType, StringType, StructField, StructType
 
 from layerflow.functions._util import as_col, let
 
@@ -47,11 +47,3 @@ def object_members(text: Column | str) -> Column:
     is null is present with a NULL value; nested values are kept as JSON text.
     """
     return _single(as_col(text), MapType(StringType(), StringType()))
-
-
-def json_array_length(text: Column | str) -> Column:
-    """Length of a JSON array given as text; NULL when the text is not an array."""
-    return let(
-        as_col(text),
-        lambda c: F.when(F.ltrim(c).startswith("["), F.size(F.from_json(c, ArrayType(StringType()), STRICT_JSON))),
-    )

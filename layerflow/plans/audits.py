@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from layerflow.functions import lenient_date, round_magnitude, strict_date, to_flag, to_int32, word_count
 from layerflow.operators.quality import COPIES, any_null, copy_groups, key_audit
-from layerflow.operators.summaries import grouped_min_max_mean
 from layerflow.plans.feeds import (
     ASTEROID,
     PICTURE,
@@ -22,6 +21,7 @@ from layerflow.plans.feeds import (
     TARGETS,
     recent_by_day,
     recent_order,
+    recent_stats,
 )
 from layerflow.plans.layers import base_frame, curated_frame, kept_frame
 from layerflow.sources.messages import read_records
@@ -214,6 +214,10 @@ def approx_explanation_word_quantiles(spark: SparkSession, source_dir: str, accu
     )
 
 
+# Binary digits of a day number counted from 0001-01-01; enough for the year 9999.
+DAY_BITS = 22
+
+
 def media_recent_stats_history(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The recent-records dashboard as it stood after each daily run.
 
@@ -225,44 +229,35 @@ def media_recent_stats_history(spark: SparkSession, source_dir: str, n: int = 5)
        rows per task;
     2. a global rank of those candidates and their word counts; at most
        ``n`` per day, so this is bounded by the calendar, not by the data;
-    3. for every day of the span, the ``n`` best ranks stamped on or before
-       it (a running window over days of small structs), then the
-       dashboard statistics.
+    3. the ``n`` best ranks of every block of 1, 2, 4, 8, ... days. The days
+       up to ``d`` are a union of few such blocks, one per binary digit 1 of
+       ``d``'s day number, so each day joins its blocks and keeps the ``n``
+       best of their rows. No list or task grows with the history.
     """
     kept = _kept(spark, source_dir, "media_recent_stats")
-    best = recent_by_day(kept, n).withColumn("stamp", F.make_date("year", "month", "day"))
-    ranked = best.withColumn("g", F.row_number().over(Window.orderBy(*recent_order())))
-    cands = ranked.select(
-        "stamp",
-        F.struct(
-            "g", word_count("explanation").alias("e"), word_count("title").alias("t")
-        ).alias("c"),
-    )
-    daily = cands.groupBy("stamp").agg(F.collect_list("c").alias("cands"))
-    calendar = _ingest_days(spark, source_dir)
-    per_day = calendar.join(daily, calendar["run_date"] == daily["stamp"], "left").select(
-        "run_date", F.coalesce("cands", F.array().cast(daily.schema["cands"].dataType)).alias("cands")
-    )
-    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_day.select("run_date", F.flatten(F.collect_list("cands").over(upto)).alias("pool"))
-    top = running.select("run_date", F.explode(F.slice(F.array_sort("pool"), 1, n)).alias("c"))
-    counted = top.select(
-        "run_date",
-        F.lit("last_5_days").alias("timeframe"),
-        F.col("c.e").alias("explanation_count"),
-        F.col("c.t").alias("title_count"),
+    first = F.lit("0001-01-01").cast("date")
+    levels = F.sequence(F.lit(0), F.lit(DAY_BITS - 1))
+    best = recent_by_day(kept, n).withColumn("number", F.datediff(F.make_date("year", "month", "day"), first))
+    ranked = best.select(
+        "number",
+        F.row_number().over(Window.orderBy(*recent_order())).alias("g"),
+        "explanation",
+        "title",
     )
-    stats = grouped_min_max_mean(counted, ["run_date", "timeframe"], ["explanation_count", "title_count"])
-    return stats.select(
-        "run_date",
-        "timeframe",
-        "explanation_count_min",
-        "title_count_min",
-        "explanation_count_max",
-        "title_count_max",
-        "explanation_count_average",
-        "title_count_average",
+    blocks = ranked.withColumn("level", F.explode(levels)).withColumn("block", F.expr("shiftright(number, level)"))
+    in_block = Window.partitionBy("level", "block").orderBy("g")
+    leaders = blocks.withColumn("r", F.row_number().over(in_block)).filter(F.col("r") <= n).drop("r", "number")
+    days = (
+        _ingest_days(spark, source_dir)
+        .withColumn("level", F.explode(levels))
+        .withColumn("number", F.datediff("run_date", first) + 1)
+        .withColumn("block", F.expr("shiftright(number, level)"))
+        .filter(F.col("block") % 2 == 1)
+        .withColumn("block", F.col("block") - 1)
     )
+    on_day = Window.partitionBy("run_date").orderBy("g")
+    top = days.join(leaders, ["level", "block"]).withColumn("r", F.row_number().over(on_day)).filter(F.col("r") <= n)
+    return recent_stats(top, ["run_date"])
 
 
 def _kept(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

@@ -70,7 +70,7 @@ ASTEROID_PAYLOAD = StructType([StructField("near_earth_objects", ArrayType(ASTER
 ASTEROID_TEXTS = StructType([StructField("near_earth_objects", ArrayType(StringType()))])
 
 
-def page_payload(body: str = "value") -> F.Column:
+def page_payload(body: str = "value", element: StructType = ASTEROID_OBJECT) -> F.Column:
     """A page as a struct of its ``near_earth_objects``; elements that are not objects are NULL.
 
     One odd element makes the typed reading of the whole array fail. Only
@@ -78,9 +78,9 @@ def page_payload(body: str = "value") -> F.Column:
     """
     again = F.transform(
         parse_object(decode_body(body), ASTEROID_TEXTS).getField("near_earth_objects"),
-        lambda element: F.from_json(element, ASTEROID_OBJECT, STRICT_JSON),
+        lambda text: F.from_json(text, element, STRICT_JSON),
     )
-    typed = parse_object(decode_body(body), ASTEROID_PAYLOAD)
+    typed = parse_object(decode_body(body), StructType([StructField("near_earth_objects", ArrayType(element))]))
     return let(typed, lambda page: F.struct(F.coalesce(page["near_earth_objects"], again).alias("near_earth_objects")))
 
 
@@ -97,17 +97,20 @@ ASTEROID_BASE_COLUMNS = (
 ) + STAMP_COLUMNS
 
 
-def flatten_picture(landed: DataFrame, body: str = "value", day: str = "ingest_day") -> DataFrame:
+def flatten_picture(
+    landed: DataFrame, body: str = "value", day: str = "ingest_day", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Base rows of the flat feed: one per message, repeats included.
 
     Seven payload fields as text, ``file_name`` copied from ``url`` and
     ``hd_file_name`` from ``hdurl``, stamped with the ingest day. A body that
-    is not one JSON object gives NULL in every payload field.
+    is not one JSON object gives NULL in every payload field. ``keep`` names
+    columns of the record to carry along.
     """
-    parsed = parse_payload(landed, PICTURE_PAYLOAD, body, keep=(day,))
+    parsed = parse_payload(landed, PICTURE_PAYLOAD, body, keep=tuple(dict.fromkeys((day, *keep))))
     fields = {f: f"payload.{f}" for f in PICTURE_FIELDS}
     fields.update(file_name="payload.url", hd_file_name="payload.hdurl")
-    return project_fields(parsed, fields, keep=tuple(stamp_columns(day)))
+    return project_fields(parsed, fields, keep=(*stamp_columns(day), *keep))
 
 
 def flatten_asteroid(landed: DataFrame, body: str = "value", day: str = "ingest_day") -> DataFrame:
@@ -180,20 +183,24 @@ FEEDS = {f.name: f for f in (PICTURE, ASTEROID)}
 # ---------------------------------------------------------------- transforms
 
 
-def media_typed(kept: DataFrame) -> DataFrame:
-    """Type the date leniently, upper-case the title and cut the file names."""
-    return kept.select(
+def media_columns() -> list[F.Column]:
+    """Typed picture columns: lenient date, upper-case title, file names cut from their links."""
+    return [
         lenient_date("date").alias("date"),
-        "explanation",
-        "hdurl",
-        "media_type",
-        "service_version",
+        F.col("explanation"),
+        F.col("hdurl"),
+        F.col("media_type"),
+        F.col("service_version"),
         upper_text("title").alias("title"),
-        "url",
+        F.col("url"),
         url_file_name("file_name").alias("file_name"),
         url_file_name("hd_file_name").alias("hd_file_name"),
-        *STAMP_COLUMNS,
-    )
+    ]
+
+
+def media_typed(kept: DataFrame) -> DataFrame:
+    """Type the date leniently, upper-case the title and cut the file names."""
+    return kept.select(*media_columns(), *STAMP_COLUMNS)
 
 
 def recent_order() -> list[F.Column]:

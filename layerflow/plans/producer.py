@@ -6,10 +6,10 @@ every report first keeps one row per ``request_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerflow.functions import utc_day, utc_month
+from layerflow.functions import utc_day, utc_hour, utc_month
 from layerflow.operators.triage import request_outcome
 from layerflow.sources.messages import read_table
 
@@ -120,3 +120,49 @@ SELECT
 FROM requests
 GROUP BY day, feed
 """
+
+
+def producer_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken stretches of failed requests per feed, with their start, length and recovery.
+
+    A stretch is named by the ok request before it. That request is looked up
+    within the hour first and else taken from the hours before, so no task
+    has to order all requests of a busy feed.
+    """
+    hour, moment = ["feed", "hour"], F.struct("requested_at", "request_id")
+    requests = distinct_requests(read_table(spark, source_dir, "api_responses")).select(
+        "feed", utc_hour("requested_at").alias("hour"), moment.alias("at"), (F.col("outcome") == "ok").alias("ok")
+    )
+    ok_at = F.when(F.col("ok"), F.col("at"))
+    hours = requests.groupBy(*hour).agg(F.min(ok_at).alias("first_ok"), F.max(ok_at).alias("last_ok"))
+    by_hour = Window.partitionBy("feed").orderBy("hour")
+    around = hours.select(
+        *hour,
+        F.max("last_ok").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("ok_before_hour"),
+        F.min("first_ok").over(by_hour.rowsBetween(1, Window.unboundedFollowing)).alias("ok_after_hour"),
+    )
+    in_hour = Window.partitionBy(*hour).orderBy("at")
+    placed = requests.select(
+        *hour,
+        "at",
+        "ok",
+        F.max(ok_at).over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("ok_before"),
+        F.min(ok_at).over(in_hour.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("ok_after"),
+    )
+    stretches = (
+        placed.filter(~F.col("ok"))
+        .join(around, hour)
+        .groupBy("feed", F.coalesce("ok_before", "ok_before_hour").alias("since"))
+        .agg(
+            F.min("at").alias("first"),
+            F.min(F.coalesce("ok_after", "ok_after_hour")).alias("recovery"),
+            F.count(F.lit(1)).alias("failures"),
+        )
+    )
+    return stretches.select(
+        "feed",
+        F.col("first.request_id").alias("first_request_id"),
+        F.col("first.requested_at").alias("started_at"),
+        F.col("recovery.requested_at").alias("recovered_at"),
+        "failures",
+    )

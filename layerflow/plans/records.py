@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions import decode_body, json_array_length, object_members, to_bigint, utc_day
+from layerflow.functions import decode_body, object_members, parse_object, to_bigint, utc_day
+from layerflow.functions._util import let
 from layerflow.operators import triage
-from layerflow.plans.feeds import ASTEROID, PICTURE, base_row_count
+from layerflow.plans.feeds import ASTEROID, ASTEROID_TEXTS, PICTURE, base_row_count
 from layerflow.sources.messages import read_records
 
 TOPIC_TABLES = (PICTURE, ASTEROID)
@@ -122,14 +123,21 @@ def page_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     recs = read_records(spark, source_dir, ASTEROID.records_table)
     members = recs.select(
-        "topic_partition", "msg_offset", "ingest_day", object_members(decode_body("value")).alias("m")
+        "topic_partition",
+        "msg_offset",
+        "ingest_day",
+        object_members(decode_body("value")).alias("m"),
+        let(
+            parse_object(decode_body("value"), ASTEROID_TEXTS)["near_earth_objects"],
+            lambda elements: F.when(elements.isNotNull(), F.size(elements)),
+        ).alias("objects"),
     ).filter(F.col("m").isNotNull())
     checked = members.select(
         "topic_partition",
         "msg_offset",
         "ingest_day",
         to_bigint(F.col("m")["element_count"]).alias("declared"),
-        json_array_length(F.col("m")["near_earth_objects"]).alias("objects"),
+        "objects",
     )
     return checked.filter(
         F.col("declared").isNull() | F.col("objects").isNull() | (F.col("declared") != F.col("objects"))
