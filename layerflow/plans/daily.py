@@ -17,22 +17,29 @@ A daily run of feed ``f`` for day ``d``:
 Every write replaces exactly what the run owns, so running a day again
 leaves the tables as they were and touches no other partition.
 
-A backfill gives the layers the state that daily runs over every day in
-order would leave, and the same per-day report, but runs as one set-based
-pass: copy groups never span two ingest days (the stamp is part of a row),
-so the checks of all days are one grouping, and per-day figures are
-aggregates by stamp.
+The base step and each target can also run on their own for one day
+(:func:`base_day`, :func:`curate_day`), to repair one table.
+
+A backfill gives the layers the state that daily runs over a range of days in
+order would leave, and the same per-day report, but works through many days at
+once: copy groups never span two ingest days (the stamp is part of a row), so
+the checks of all days of a pass are one grouping, and per-day figures are
+aggregates by stamp. It replaces only partitions of its range.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerflow.functions import serialize_record, to_flag
+from layerflow.functions import serialize_record
+from layerflow.operators.flatten import STAMP_COLUMNS
 from layerflow.operators.quality import (
     COPIES,
     DUPLICATE,
@@ -46,23 +53,25 @@ from layerflow.plans.layers import (
     DEFAULT_OWNER,
     REPORT_DDL,
     CurateReport,
-    _write_errors,
     base_table_def,
     day_parts_def,
+    shared,
     stage,
-    write_dashboard_from_history,
     create_error_log,
     target_table_def,
+    write_errors,
 )
 from layerflow.sources.messages import read_records, read_table
 from layerflow.sources.tables import (
     Layout,
-    run_layout,
+    TableDef,
     create_table,
     date_partition,
     describe_tables,
     drop_layer,
-    write_all_partitions,
+    error_log_def,
+    replace_days,
+    run_layout,
     write_partition,
     write_snapshot,
 )
@@ -100,10 +109,61 @@ def create_layer_tables(spark: SparkSession, layout: Layout, targets: Sequence[T
     return names
 
 
-def land_feed(spark: SparkSession, layout: Layout, feed: FeedSpec, records: DataFrame) -> int:
+def land_feed(
+    spark: SparkSession,
+    layout: Layout,
+    feed: FeedSpec,
+    records: DataFrame,
+    timeout_s: float = jobs.DEFAULT_TIMEOUT_S,
+) -> int:
     """Land every record available on the feed's stream; returns rows landed."""
     root = landing_root(layout, feed)
-    return jobs.land(records, root, f"{layout.root.rstrip('/')}/_checkpoints/landing/{feed.name}")
+    return jobs.land(records, root, f"{layout.root.rstrip('/')}/_checkpoints/landing/{feed.name}", timeout_s)
+
+
+def base_day(spark: SparkSession, layout: Layout, feed: FeedSpec, day: dt.date) -> int:
+    """Rebuild one day's base partition from what has landed; returns rows written.
+
+    Fails, leaving the partition alone, when nothing has landed for the day.
+    """
+    landed = jobs.read_landing_root(spark, landing_root(layout, feed)).filter(F.col("ingest_day") == F.lit(day))
+    if landed.isEmpty():
+        raise GateFailed(f"no landed {feed.name} records for {day}")
+    return write_partition(spark, feed.flatten(landed), layout, base_table_def(spark, feed), date_partition(day))
+
+
+def _base_groups(spark: SparkSession, layout: Layout, feed: FeedSpec, day: dt.date):
+    """Copy groups of one day's stored base rows, shared by the targets of one job."""
+    base = spark.table(layout.table("base", feed.base_table)).filter(_stamp_is(day))
+    return shared(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_{day.isoformat()}")
+
+
+def curate_day(
+    spark: SparkSession, layout: Layout, target: TargetSpec, day: dt.date, owner: str = DEFAULT_OWNER
+) -> CurateReport:
+    """Run one target for one day from the stored base table.
+
+    Replaces the target's partition of the day and its rejects of the day in
+    the error log. Base rows, other targets and other days stay as they are,
+    and other targets may run at the same time.
+    """
+    with _base_groups(spark, layout, FEEDS[target.feed], day) as groups:
+        return _publish_day(spark, layout, target, day, groups, owner)
+
+
+def _publish_day(
+    spark: SparkSession, layout: Layout, target: TargetSpec, day: dt.date, groups: DataFrame, owner: str
+) -> CurateReport:
+    feed = FEEDS[target.feed]
+    table = target_table_def(spark, target)
+    create_table(spark, layout, table)
+    kept, rejects = check_groups(groups, target.mandatory)
+    if target.is_dashboard:
+        written = _refresh_dashboard(spark, layout, target, table, kept, day)
+    else:
+        written = write_partition(spark, target.transform(kept), layout, table, date_partition(day))
+    missing, duplicate = write_errors(spark, layout, rejects, feed, target, owner, day, "text")
+    return CurateReport(feed.name, day, target.name, written, missing, duplicate)
 
 
 def daily_run(
@@ -114,47 +174,23 @@ def daily_run(
     run_date: dt.date,
     records: DataFrame | None = None,
     owner: str = DEFAULT_OWNER,
+    timeout_s: float = jobs.DEFAULT_TIMEOUT_S,
 ) -> list[CurateReport]:
     """One day's run of a feed end to end; returns one report per target.
 
-    ``records`` is the feed's record stream; without it the landing step is
-    skipped and the landing set is used as it is.
+    ``records`` is the feed's record stream, landed within ``timeout_s``;
+    without it the landing step is skipped and the landing set is used as it is.
     """
     if records is not None:
-        land_feed(spark, layout, feed, records)
-    landed = jobs.read_landing_root(spark, landing_root(layout, feed)).filter(F.col("ingest_day") == F.lit(run_date))
-    if landed.isEmpty():
-        raise GateFailed(f"no landed {feed.name} records for {run_date}")
-    base_def = base_table_def(spark, feed)
-    base_rows = write_partition(spark, feed.flatten(landed), layout, base_def, date_partition(run_date))
-    if base_rows == 0:
+        land_feed(spark, layout, feed, records, timeout_s)
+    if base_day(spark, layout, feed, run_date) == 0:
         raise GateFailed(f"no {feed.name} base rows for {run_date}")
-    base = spark.table(layout.table("base", feed.base_table))
-    work = f"{layout.root.rstrip('/')}/_staged/{feed.name}_{run_date.isoformat()}"
-    day_groups = stage(spark, copy_groups(base.filter(_stamp_is(run_date))), f"{work}/day_groups")
-    reports = []
-    for target in targets:
-        table = target_table_def(spark, target)
-        create_table(spark, layout, table)
-        kept, rejects = check_groups(day_groups, target.mandatory)
-        if target.is_dashboard:
-            written = _refresh_dashboard(spark, layout, target, table, base, kept, run_date, work)
-        else:
-            written = write_partition(spark, target.transform(kept), layout, table, date_partition(run_date))
-        missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, "text")
-        reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
-    return reports
+    with _base_groups(spark, layout, feed, run_date) as groups:
+        return [_publish_day(spark, layout, target, run_date, groups, owner) for target in targets]
 
 
 def _refresh_dashboard(
-    spark: SparkSession,
-    layout: Layout,
-    target: TargetSpec,
-    table,
-    base: DataFrame,
-    day_kept: DataFrame,
-    run_date: dt.date,
-    work: str,
+    spark: SparkSession, layout: Layout, target: TargetSpec, table: TableDef, day_kept: DataFrame, run_date: dt.date
 ) -> int:
     """Rebuild a dashboard as it stands after ``run_date``; returns its rows.
 
@@ -169,24 +205,18 @@ def _refresh_dashboard(
         write_partition(spark, target.day_part(day_kept), layout, parts, date_partition(run_date))
         upto = spark.table(layout.table("curated", parts.name)).filter(_stamp_upto(run_date))
         return write_snapshot(spark, target.from_days(upto), layout, table)
-    history = stage(spark, copy_groups(base.filter(_stamp_upto(run_date))), f"{work}/history_groups")
-    kept, _ = check_groups(history, target.mandatory)
+    base = spark.table(layout.table("base", FEEDS[target.feed].base_table))
+    kept, _ = check_groups(copy_groups(base.filter(_stamp_upto(run_date))), target.mandatory)
     return write_snapshot(spark, target.transform(kept), layout, table)
 
 
 # ---------------------------------------------------------------- backfill
 
-# Rows a dashboard holds after day ``d``, from its kept rows stamped on or
-# before ``d``: the recent-records dashboard has one row once any row is
-# kept; the hazard dashboard has one row per kept hazardous approach.
-def _dashboard_rows_by_stamp(target: TargetSpec, kept: DataFrame) -> tuple[DataFrame, bool]:
-    stamp = F.make_date("year", "month", "day").alias("stamp")
-    if target.name == "hazard_dashboard":
-        hazardous = kept.filter(F.coalesce(to_flag("is_potentially_hazardous_asteroid"), F.lit(False)))
-        return hazardous.groupBy(stamp).agg(F.count(F.lit(1)).alias("rows")), False
-    if target.name == "media_recent_stats":
-        return kept.groupBy(stamp).agg(F.count(F.lit(1)).alias("rows")), True
-    raise KeyError(f"no daily row rule for dashboard {target.name!r}")
+# Days that a backfill works through at once. A stopped backfill repeats at
+# most one pass; each pass has fixed costs per table.
+DAYS_PER_PASS = 400
+
+FINISHED_DDL = f"{REPORT_DDL}, pass_until date"
 
 
 def backfill_feed(
@@ -194,104 +224,148 @@ def backfill_feed(
     layout: Layout,
     feed: FeedSpec,
     targets: Sequence[TargetSpec],
+    since: dt.date | None = None,
     until: dt.date | None = None,
     owner: str = DEFAULT_OWNER,
+    days_per_pass: int = DAYS_PER_PASS,
+    name: str | None = None,
+    max_passes: int | None = None,
 ) -> DataFrame:
-    """Layers as daily runs of every landed day (up to ``until``) would leave them.
-
-    Days whose landing or base partition is empty are skipped. Returns the
-    per-day report: one row per (run day, target).
+    """Layers as daily runs of every landed day from ``since`` to ``until`` would leave them.
+
+    Works through the range in order, ``days_per_pass`` days at a time, and
+    replaces only partitions of those days; dashboards then cover all days,
+    later ones included. A backfill with a ``name`` can be stopped at any time
+    (or by ``max_passes``): called again with that name and range, it goes on
+    after its last finished pass. Days whose landing or base partition is
+    empty are skipped. Returns the report of the finished passes: one row per
+    (run day, target).
     """
+    create_layer_tables(spark, layout, targets)
+    finished = f"{layout.root.rstrip('/')}/_backfills/{name or uuid.uuid4().hex}/{feed.name}"
     landed = jobs.read_landing_root(spark, landing_root(layout, feed))
-    if until is not None:
-        landed = landed.filter(F.col("ingest_day") <= F.lit(until))
-    base_def = base_table_def(spark, feed)
-    create_table(spark, layout, base_def)
-    write_all_partitions(spark, feed.flatten(landed), layout, base_def)
-    base = spark.table(layout.table("base", feed.base_table))
-    run_days = base.select(F.make_date("year", "month", "day").alias("run_date")).distinct()
-
-    groups = stage(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_backfill_groups")
-    per_day = []
+    landed_first, landed_last = landed.agg(F.min("ingest_day"), F.max("ingest_day")).first()
+    if landed_first is None:
+        return spark.createDataFrame([], REPORT_DDL)
+    start, last = max(since or landed_first, landed_first), min(until or landed_last, landed_last)
+    done = _finished_passes(spark, finished).agg(F.max("pass_until")).first()[0]
+    if done is not None:
+        start = done + dt.timedelta(days=1)
+    passes = 0
+    while start <= last and passes != max_passes:
+        end = min(start + dt.timedelta(days=days_per_pass - 1), last)
+        _backfill_pass(spark, layout, feed, targets, landed, start, end, owner, finished)
+        start, passes = end + dt.timedelta(days=1), passes + 1
     for target in targets:
-        table = target_table_def(spark, target)
-        create_table(spark, layout, table)
-        kept, rejects = check_groups(groups, target.mandatory)
-        out = target.transform(kept)
         if target.is_dashboard:
-            write_dashboard_from_history(spark, layout, target, kept, table)
-            added, exists = _dashboard_rows_by_stamp(target, kept)
-            upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            daily = run_days.join(added.withColumnRenamed("stamp", "run_date"), "run_date", "left")
-            total = F.sum(F.coalesce("rows", F.lit(0))).over(upto)
-            rows = daily.select(
-                "run_date", (F.least(total, F.lit(1)) if exists else total).cast("long").alias("rows_written")
-            )
-        else:
-            write_all_partitions(spark, out, layout, table)
-            written = spark.table(layout.table("curated", target.name))
-            rows = written.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(
-                F.count(F.lit(1)).alias("rows_written")
+            parts = spark.table(layout.table("curated", day_parts_def(spark, target).name))
+            write_snapshot(spark, target.from_days(parts), layout, target_table_def(spark, target))
+    return _finished_passes(spark, finished).drop("pass_until")
+
+
+def _finished_passes(spark: SparkSession, path: str) -> DataFrame:
+    """Reports of a backfill's finished passes; none when it is new."""
+    try:
+        return spark.read.schema(FINISHED_DDL).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], FINISHED_DDL)
+
+
+def _backfill_pass(
+    spark: SparkSession,
+    layout: Layout,
+    feed: FeedSpec,
+    targets: Sequence[TargetSpec],
+    landed: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    owner: str,
+    finished: str,
+) -> None:
+    """Replace the days ``first`` to ``last`` in every table, then add their report to ``finished``."""
+    run_date = F.make_date("year", "month", "day").alias("run_date")
+    in_pass = F.make_date("year", "month", "day").between(F.lit(first), F.lit(last))
+    base_def = base_table_def(spark, feed)
+    days = landed.filter(F.col("ingest_day").between(F.lit(first), F.lit(last)))
+    replace_days(spark, feed.flatten(days), layout, base_def, first, last)
+    if not targets:
+        return
+    base = spark.table(layout.table("base", feed.base_table)).filter(in_pass)
+    run_days = base.select(run_date).distinct()
+    reports = []
+    with shared(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_backfill") as groups:
+        for target in targets:
+            kept, rejects = check_groups(groups, target.mandatory)
+            if target.is_dashboard:
+                rows = _backfill_parts(spark, layout, target, kept, first, last)
+            else:
+                replace_days(spark, target.transform(kept), layout, target_table_def(spark, target), first, last)
+                table = spark.table(layout.table("curated", target.name)).filter(in_pass)
+                rows = table.groupBy(run_date).agg(F.count(F.lit(1)).alias("rows_written"))
+            _write_backfill_errors(spark, layout, rejects, feed, target, owner, first, last)
+            rejected = rejects.groupBy(run_date).agg(
+                F.sum(F.when(F.col("error_type") == MISSING_MANDATORY, F.col(COPIES))).alias("missing_mandatory"),
+                F.sum(F.when(F.col("error_type") == DUPLICATE, F.col(COPIES))).alias("duplicate"),
             )
-        _write_backfill_errors(spark, layout, rejects, feed, target, owner)
-        rejected = rejects.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(
-            F.sum(F.when(F.col("error_type") == MISSING_MANDATORY, F.col(COPIES)).otherwise(0)).alias("m"),
-            F.sum(F.when(F.col("error_type") == DUPLICATE, F.col(COPIES)).otherwise(0)).alias("d"),
-        )
-        report = (
-            run_days.join(rows, "run_date", "left")
-            .join(rejected, "run_date", "left")
-            .select(
-                F.lit(feed.name).alias("feed"),
-                "run_date",
-                F.lit(target.name).alias("target"),
-                F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
-                F.coalesce("m", F.lit(0)).cast("long").alias("missing_mandatory"),
-                F.coalesce("d", F.lit(0)).cast("long").alias("duplicate"),
+            counts = [
+                F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_written", "missing_mandatory", "duplicate")
+            ]
+            reports.append(
+                run_days.join(rows, "run_date", "left")
+                .join(rejected, "run_date", "left")
+                .select(F.lit(feed.name).alias("feed"), "run_date", F.lit(target.name).alias("target"), *counts)
             )
-        )
-        per_day.append(_materialize(spark, layout, report, target))
-    out = per_day[0]
-    for r in per_day[1:]:
-        out = out.unionByName(r)
-    return out
+        report = reduce(DataFrame.unionByName, reports).withColumn("pass_until", F.lit(last))
+        report.coalesce(1).write.mode("append").parquet(finished)
 
 
-def _materialize(spark: SparkSession, layout: Layout, report: DataFrame, target: TargetSpec) -> DataFrame:
-    """Write a per-day report to a new folder of the run and read it back, cutting its lineage."""
-    return stage(spark, report, f"{layout.root.rstrip('/')}/_reports/{target.name}")
+def _backfill_parts(
+    spark: SparkSession, layout: Layout, target: TargetSpec, kept: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Store a dashboard's parts of the days; returns the rows it had after each day.
+
+    The recent-records dashboard has one row once any row is kept; the hazard
+    dashboard has one row per kept hazardous approach.
+    """
+    if target.day_part is None:
+        raise ValueError(f"dashboard {target.name!r} does not split by day, so it can't be backfilled")
+    parts = day_parts_def(spark, target)
+    create_table(spark, layout, parts)
+    replace_days(spark, target.day_part(kept), layout, parts, first, last)
+    run_date = F.make_date("year", "month", "day").alias("run_date")
+    stored = spark.table(layout.table("curated", parts.name)).select(run_date)
+    base_days = spark.table(layout.table("base", FEEDS[target.feed].base_table)).select(run_date).distinct()
+    by_day = base_days.join(stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows")), "run_date", "left")
+    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(F.coalesce("rows", F.lit(0))).over(upto)
+    return by_day.select(
+        "run_date", (F.least(total, F.lit(1)) if target.name == "media_recent_stats" else total).alias("rows_written")
+    )
 
 
 def _write_backfill_errors(
-    spark: SparkSession, layout: Layout, rejects: DataFrame, feed: FeedSpec, target: TargetSpec, owner: str
+    spark: SparkSession,
+    layout: Layout,
+    rejects: DataFrame,
+    feed: FeedSpec,
+    target: TargetSpec,
+    owner: str,
+    first: dt.date,
+    last: dt.date,
 ) -> None:
-    """Rejects of every day, filed under the day of their base row, in one statement.
+    """Rejects of every day, filed under the day of their base row, in one write.
 
     A daily run stamps its rejects with its run day, which is the day of the
     base rows it checks, so the backfill files each reject under its row's
-    own stamp. The static part of the partition spec names the target, so
-    the statement replaces this target's error history and nothing else.
+    own stamp.
     """
-    narrow = rejects.select(
-        "error_type",
-        serialize_record(*feed.base_columns).alias("original_record"),
-        "year",
-        "month",
-        "day",
-        F.col(COPIES),
-    )
-    errors = expand_copies(narrow, COPIES).select("error_type", "original_record", "year", "month", "day")
-    view = f"_layerflow_backfill_{target.name}"
-    errors.createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {layout.table('error', 'error_log')} "
-            f"PARTITION (target = '{target.name}', data_asset = '{feed.name}_{owner}', "
-            f"table_name = '{feed.name}_base', year, month, day) "
-            f"SELECT error_type, original_record, year, month, day FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    place = {"target": target.name, "data_asset": f"{feed.name}_{owner}", "table_name": f"{feed.name}_base"}
+    record = serialize_record(*feed.base_columns).alias("original_record")
+    narrow = rejects.select("error_type", record, *STAMP_COLUMNS, F.col(COPIES))
+    errors = expand_copies(narrow, COPIES).withColumns({k: F.lit(v) for k, v in place.items()})
+    replace_days(spark, errors, layout, error_log_def(), first, last, place)
 
 
 # ---------------------------------------------------------------- runnable jobs
@@ -361,6 +435,67 @@ def daily_feed_run(spark: SparkSession, source_dir: str, feed_name: str = "aster
     return spark.createDataFrame([r.as_row() for r in reports], REPORT_DDL)
 
 
+BACKFILL_RANGE = (dt.date(2024, 3, 1), dt.date(2024, 3, 31))
+
+
+def backfill_day_range(
+    spark: SparkSession, source_dir: str, since: dt.date = BACKFILL_RANGE[0], until: dt.date = BACKFILL_RANGE[1]
+) -> DataFrame:
+    """Fill a gap of days on live layers, stopped midway and resumed; rows per table and day afterwards."""
+    layout = run_layout(spark, "backfill_day_range")
+    one_day = dt.timedelta(days=1)
+    half = (until - since).days // 2 + 1
+    for feed_name, targets in _feed_targets(spark, source_dir).items():
+        feed = FEEDS[feed_name]
+        land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
+        backfill_feed(spark, layout, feed, targets, until=since - one_day)
+        backfill_feed(spark, layout, feed, targets, since=until + one_day)
+        for max_passes in (1, None):
+            backfill_feed(
+                spark, layout, feed, targets, since, until, days_per_pass=half, name="gap", max_passes=max_passes
+            )
+    tables = [("base", f.base_table) for f in FEEDS.values()] + [("error", "error_log")]
+    tables += [("curated", t.name) for ts in _feed_targets(spark, source_dir).values() for t in ts]
+    counts = []
+    for layer, name in tables:
+        rows = spark.table(layout.table(layer, name))
+        stamp = [F.col(c) if c in rows.columns else F.lit(None).cast("int").alias(c) for c in STAMP_COLUMNS]
+        counts.append(rows.select(F.lit(name).alias("table_name"), *stamp))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name", *STAMP_COLUMNS).agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
+def base_day_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the busiest day of the picture base table from landing; returns that partition."""
+    feed = FEEDS["picture"]
+    layout = run_layout(spark, "base_day_step")
+    land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
+    backfill_feed(spark, layout, feed, [])
+    landed = jobs.read_landing_root(spark, landing_root(layout, feed))
+    day = _busiest(landed.select("ingest_day"))
+    base_day(spark, layout, feed, day)
+    return spark.table(layout.table("base", feed.base_table)).filter(_stamp_is(day))
+
+
+def curate_day_step(spark: SparkSession, source_dir: str, target_name: str = "approach_typed") -> DataFrame:
+    """Run one target for its busiest day on layers that hold every day; returns that partition."""
+    specs = {t.name: t for ts in _feed_targets(spark, source_dir).values() for t in ts}
+    target = specs[target_name]
+    feed = FEEDS[target.feed]
+    layout = run_layout(spark, "curate_day_step")
+    land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
+    backfill_feed(spark, layout, feed, [t for t in specs.values() if t.feed == feed.name])
+    day = _busiest(spark.table(layout.table("base", feed.base_table)).select(F.make_date(*STAMP_COLUMNS)))
+    curate_day(spark, layout, target, day)
+    return spark.table(layout.table("curated", target.name)).filter(_stamp_is(day))
+
+
+def _busiest(days: DataFrame) -> dt.date:
+    """The value with the most rows in a column of days, the latest on a tie."""
+    return days.toDF("day").groupBy("day").count().orderBy(F.desc("count"), F.desc("day")).first()["day"]
+
+
 def _partition_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     parts = []
     for layer, name in (("base", "picture_base"), ("curated", "media_typed"), ("error", "error_log")):

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -122,6 +123,18 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+@contextmanager
+def shared(spark: SparkSession, df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """:func:`stage` for results that only this job reads: the folder goes when the job ends."""
+    folder = f"{path}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    try:
+        yield spark.read.parquet(folder)
+    finally:
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
 @dataclass(frozen=True)
 class CurateReport:
     """What one curate run wrote: target rows and rejects by type."""
@@ -142,7 +155,7 @@ REPORT_DDL = (
 )
 
 
-def _write_errors(
+def write_errors(
     spark: SparkSession,
     layout: Layout,
     rejects: DataFrame,
@@ -196,21 +209,20 @@ def curate_all_history(
     partitions the run has rows for, so other partitions stay and a rerun
     changes nothing. Dashboards are always replaced whole.
     """
-    groups = stage(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_copy_groups")
     reports = []
-    for target in targets:
-        kept, rejects = check_groups(groups, target.mandatory)
-        missing, duplicate = _write_errors(spark, layout, rejects, feed, target, owner, run_date, record_format)
-        out = target.transform(kept)
-        table = target_table_def(spark, target)
-        create_table(spark, layout, table)
-        if target.is_dashboard:
-            written = write_dashboard_from_history(spark, layout, target, kept, table, keep_day_parts)
-        elif target.write_mode == "overwrite":
-            written = write_all_partitions(spark, out, layout, table)
-        else:
-            written = replace_present_partitions(spark, out, layout, table)
-        reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
+    with shared(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_copy_groups") as groups:
+        for target in targets:
+            kept, rejects = check_groups(groups, target.mandatory)
+            missing, duplicate = write_errors(spark, layout, rejects, feed, target, owner, run_date, record_format)
+            table = target_table_def(spark, target)
+            create_table(spark, layout, table)
+            if target.is_dashboard:
+                written = write_dashboard_from_history(spark, layout, target, kept, table, keep_day_parts)
+            elif target.write_mode == "overwrite":
+                written = write_all_partitions(spark, target.transform(kept), layout, table)
+            else:
+                written = replace_present_partitions(spark, target.transform(kept), layout, table)
+            reports.append(CurateReport(feed.name, run_date, target.name, written, missing, duplicate))
     return reports
 
 
@@ -346,7 +358,16 @@ def error_log_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _error_log_query(spark: SparkSession, source_dir: str, record_format: str, label: str) -> DataFrame:
-    layout, _ = run_history_targets(spark, source_dir, list(TARGETS), label, record_format=record_format)
+    """Check every feed once and write the rejects of all its targets; no curated table is built."""
+    layout = run_layout(spark, label)
+    create_error_log(spark, layout)
+    run_date = last_ingest_day(spark, source_dir, list(FEEDS.values()))
+    for feed in FEEDS.values():
+        base = copy_groups(base_frame(spark, source_dir, feed))
+        with shared(spark, base, f"{layout.root.rstrip('/')}/_staged/{feed.name}_copy_groups") as groups:
+            for target in [t for t in TARGETS.values() if t.feed == feed.name]:
+                _, rejects = check_groups(groups, target.mandatory)
+                write_errors(spark, layout, rejects, feed, target, DEFAULT_OWNER, run_date, record_format)
     return spark.table(layout.table("error", "error_log")).select(*ERROR_LOG_COLUMNS)
 
 

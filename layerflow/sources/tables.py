@@ -4,11 +4,12 @@ Layout: one database per layer (``{prefix}_{layer}_{env}``) and one folder
 per table under a root, so no two tables share files and an overwrite of
 one never touches another. Tables are external Parquet tables.
 
-Writes replace exactly what they own. A daily job knows its partition and
-writes it with a static ``INSERT OVERWRITE ... PARTITION``, which replaces
-that partition even when the new result is empty and leaves every other
-partition alone, whatever ``partitionOverwriteMode`` the session uses.
-Dashboards are unpartitioned and replaced whole.
+Writes replace exactly what they own. A daily job replaces one partition,
+also when the new result is empty, and leaves every other partition alone,
+whatever ``partitionOverwriteMode`` the session uses. Each such write has a
+staging folder of its own, so jobs for different partitions of one table
+(several targets logging their rejects) can run side by side. Dashboards are
+unpartitioned and replaced whole.
 """
 
 from __future__ import annotations
@@ -84,11 +85,13 @@ def table_def_from_frame(layer: str, name: str, frame: DataFrame, partition_colu
 
 
 def create_table(spark: SparkSession, layout: Layout, table: TableDef) -> None:
-    """Create the database and table if absent and register existing partitions.
+    """Create the database and table if absent.
 
-    Repeatable: an existing table keeps its definition and data, and
-    partition folders already present under its location become visible.
+    Repeatable: a table that the catalog knows stays as it is. A new table
+    shows the partition folders already present under its location.
     """
+    if spark.catalog.tableExists(layout.table(table.layer, table.name)):
+        return
     db = layout.database(table.layer)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{layout.root.rstrip('/')}/_databases/{db}'")
     cols = ", ".join(f"`{n}` {t}" for n, t in table.columns)
@@ -171,9 +174,27 @@ def write_partition(
     (extra columns are ignored). An empty ``df`` empties the partition.
     Returns the number of rows written.
     """
+    name = layout.table(table.layer, table.name)
     data_cols = [c for c in table.column_names if c not in table.partition_columns]
-    spec = f"PARTITION ({_partition_spec(values)})"
-    return _insert(spark, df, layout.table(table.layer, table.name), spec, data_cols)
+    types = dict(table.columns)
+    stamped = df.select(*data_cols, *[F.lit(values[c]).cast(types[c]).alias(c) for c in table.partition_columns])
+    written = _overwrite_present(stamped, layout, table)
+    spec = _partition_spec(values)
+    if written:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+        spark.catalog.refreshTable(name)
+    elif not spark.sql(f"SHOW PARTITIONS {name} PARTITION ({spec})").isEmpty():
+        _clear_partition(spark, layout, table, values)
+    return written
+
+
+def _clear_partition(spark: SparkSession, layout: Layout, table: TableDef, values: Mapping[str, object]) -> None:
+    """Replace a registered partition by no rows."""
+    nothing = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in table.columns if c not in table.partition_columns)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {layout.table(table.layer, table.name)} PARTITION ({_partition_spec(values)}) "
+        f"SELECT {nothing} WHERE false"
+    )
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, layout: Layout, table: TableDef) -> int:
@@ -212,21 +233,57 @@ def replace_present_partitions(spark: SparkSession, df: DataFrame, layout: Layou
     """
     if not table.partition_columns:
         return write_snapshot(spark, df, layout, table)
+    written = _overwrite_present(df.hint("rebalance", *table.partition_columns), layout, table)
+    name = layout.table(table.layer, table.name)
+    recover_partitions(spark, name)
+    spark.catalog.refreshTable(name)
+    return written
+
+
+def _overwrite_present(df: DataFrame, layout: Layout, table: TableDef) -> int:
+    """Replace the partition folders that ``df`` has rows for; returns rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     observed = df.select(*table.column_names).observe(obs, F.count(F.lit(1)).alias("rows"))
     (
-        observed.hint("rebalance", *table.partition_columns)
-        .write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*table.partition_columns)
         .parquet(layout.path(table.layer, table.name))
     )
-    name = layout.table(table.layer, table.name)
-    recover_partitions(spark, name)
-    spark.catalog.refreshTable(name)
     return int(obs.get.get("rows", 0))
 
 
+def replace_days(
+    spark: SparkSession,
+    df: DataFrame,
+    layout: Layout,
+    table: TableDef,
+    first: dt.date,
+    last: dt.date,
+    fixed: Mapping[str, object] | None = None,
+) -> int:
+    """Replace a table's partitions of the days ``first`` to ``last``; other days stay.
+
+    ``df`` holds rows of those days only. Days that had rows and have none now
+    are emptied. ``fixed`` names the other partition columns, such as the
+    target in the error log; partitions with other values stay too.
+    """
+    in_span = F.make_date("year", "month", "day").between(F.lit(first), F.lit(last))
+    held = spark.table(layout.table(table.layer, table.name)).filter(in_span)
+    for column, value in (fixed or {}).items():
+        held = held.filter(F.col(column) == F.lit(value))
+    stale = _days(held)
+    written = replace_present_partitions(spark, df, layout, table)
+    for year, month, day in stale - _days(df) if stale else ():
+        _clear_partition(spark, layout, table, {**(fixed or {}), "year": year, "month": month, "day": day})
+    return written
+
+
+def _days(df: DataFrame) -> set[tuple[int, int, int]]:
+    """Stamps that occur in ``df``: at most one per calendar day."""
+    return {tuple(r) for r in df.select("year", "month", "day").distinct().collect()}
+
+
 def append_rows(spark: SparkSession, df: DataFrame, layout: Layout, table: TableDef) -> int:
     """Plain append: add the rows of ``df`` to the table, keeping what is there.
 
