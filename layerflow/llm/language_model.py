@@ -8,8 +8,10 @@ ends with one end token. Counts cover all training documents:
 
 The probability of a word after another mixes the maximum-likelihood estimates
 of the pair, of the word alone and of any symbol. Mixture weights depend on
-how frequent the context is and are learned by expectation-maximisation on the
-pairs of held-out documents. A rare word then has its share of the rare symbol.
+how frequent the context is and are learned by expectation-maximisation on a
+tenth of the training documents, with the counts of the other nine tenths; the
+final counts cover all of them. Held-out documents are only scored. A rare word
+then has its share of the rare symbol.
 
 What is broadcast is bounded by shares of the corpus: at most ``HEAD_SHARE``
 word counts, ``CORE_SHARE`` symbols and ``PAIR_SHARE`` pairs. A NULL or empty
@@ -24,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.llm.tables import id_remainder, read_table, staged
@@ -73,6 +75,11 @@ def _contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before
 
 
+def _fits_weights(doc_id: Column) -> Column:
+    """Whether a training document serves to learn the weights; independent of which ids are held out."""
+    return F.pmod(F.xxhash64(doc_id.cast("string")), F.lit(10)) == 0
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over (text)."""
 
@@ -134,9 +141,10 @@ def mixture_weights(level: np.ndarray, estimates: np.ndarray, held: np.ndarray,
 
 
 def train(docs: DataFrame, counts: DataFrame) -> Model:
-    """Fit on (text, held_out), given the counts (word, n) of the training texts."""
+    """Fit on (doc_id, text, held_out), given the counts (word, n) of the texts that aren't held out."""
     model = _frequent(counts)
-    pairs = staged(_pair_counts(docs, model), "language-model")
+    training = docs.filter("not held_out").select("text", _fits_weights(F.col("doc_id")).alias("held_out"))
+    pairs = staged(_pair_counts(training, model), "language-model")
     size = int(model.symbols.max()) + 1 if model.symbols.max() else START + 1
     after = pairs.groupBy("after").agg(F.sum("n").alias("n")).toPandas()
     before = pairs.groupBy("before").agg(F.sum("n").alias("n")).toPandas()
@@ -157,6 +165,15 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     events = np.column_stack([events, np.full(len(events), 1 / size)])
     event_level = np.concatenate([level[kept.before], rest.level.to_numpy(np.int64)]).astype(np.int64)
     weights = mixture_weights(event_level, events, np.concatenate([kept.held, rest.held]).astype(float))
+
+    whole = pairs.withColumn("n", F.col("n") + F.col("held"))
+    for side, sums in (("after", single), ("before", context)):
+        totals = whole.groupBy(side).agg(F.sum("n").alias("n")).toPandas()
+        sums[totals[side]] = totals.n
+    kept = whole.filter(often).toPandas()
+    shares = kept.n.to_numpy(float) / np.maximum(context[kept.before], 1)
+    symbol_shares = single / max(single.sum(), 1)
+    level = np.log2(np.maximum(context, 1)).astype(np.int64) + (context > 0)
     codes = (kept.before.to_numpy(np.int64) << 20) | kept.after.to_numpy(np.int64)
     order = np.argsort(codes)
     return model._replace(

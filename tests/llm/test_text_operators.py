@@ -132,6 +132,18 @@ def test_word_scores_match_plain_counts(spark, docs):
         assert rows[i].n_known == sum(seen[w] > 0 for w in words) and rows[i].score < 0
 
 
+def test_held_out_texts_teach_the_language_model_nothing(spark):
+    known = [(i, f"red apple {i % 7} green pear {i % 5}", False) for i in range(100)]
+
+    def score_of_known(held_text):
+        docs = spark.createDataFrame([*known, *((1000 + i, held_text, True) for i in range(50))], "doc_id long, text string, held_out boolean")
+        counts = language_model._word_counts(docs.filter("not held_out"))
+        rows = language_model.score(docs, counts, language_model.train(docs, counts)).filter("not held_out").collect()
+        return [r.score for r in sorted(rows)]
+
+    assert score_of_known("red apple 1 green pear 1") == pytest.approx(score_of_known("pear red 3 3 unknown apple"), rel=1e-12)
+
+
 @pytest.mark.parametrize("run", [minhash.near_duplicates, lambda d: packing.pack(d, packing.tokenizer_file())])
 def test_empty_table(docs, run):
     assert run(docs.limit(0)).count() == 0
