@@ -1,21 +1,19 @@
 """Score texts by a word bigram model with deleted interpolation.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space; every text
-ends with one end token. Counts cover all training documents:
-
-* all words, kept as a table that is joined, never broadcast;
-* pairs of frequent words, where every rarer word counts as one symbol.
+ends with one end token. All words and all pairs of neighbours of the training
+documents are counted, however rare, into tables that are joined.
 
 The probability of a word after another mixes the maximum-likelihood estimates
-of the pair, of the word alone and of any symbol. Mixture weights depend on
-how frequent the context is and are learned by expectation-maximisation on a
-tenth of the training documents, with the counts of the other nine tenths; the
-final counts cover all of them. Held-out documents are only scored. A rare word
-then has its share of the rare symbol.
-
-What is broadcast is bounded by shares of the corpus: at most ``HEAD_SHARE``
-word counts, ``CORE_SHARE`` symbols and ``PAIR_SHARE`` pairs. A NULL or empty
-text is the end token alone. Rows may repeat; each is scored by itself. A row
+of the pair and of the word alone with a uniform one. Mixture weights depend
+on how frequent the context is. They are learned by expectation-maximisation on
+a tenth of the training documents, with the counts of the other nine tenths;
+the final counts cover all of them. Held-out documents are only scored.
+
+Counts of frequent words and probabilities of frequent pairs, at most
+``HEAD_SHARE`` of each, are broadcast, so that no join gathers a common word in
+one task; the results are the same as those of the join. A NULL or empty text
+is the end token alone. Rows may repeat; each is scored by itself. A row
 without id trains the model.
 """
 
@@ -32,36 +30,23 @@ from pyspark.sql import functions as F
 from layerflow.llm.tables import id_remainder, read_table, staged
 from layerflow.llm.words import NOT_SPACE, Words, column_words
 
-#: Words that make up one token in this many have their counts broadcast, and are symbols of the pair model.
+#: Words and pairs that make up one token in this many are broadcast; all others are joined.
 HEAD_SHARE = 1_000_000
-CORE_SHARE = 5_000
-#: A pair rarer than one in this many counts as unseen.
-PAIR_SHARE = 1_000_000
 ADDED = 0.1
-END = np.uint64(1)
-RARE, START = 0, 1
+START, END = np.uint64(0), np.uint64(1)
+#: Estimates are told apart by this many steps for each factor of two when weights are learned.
+STEPS = 4
 
 
 class Model(NamedTuple):
-    """Counts of frequent words, symbols of the most frequent ones, and probabilities of their pairs."""
+    """Totals, and (pair, log, seen) for every pair of neighbours: log10 of its probability, count of its second word."""
 
-    head: np.ndarray
-    head_counts: np.ndarray
-    symbols: np.ndarray
     tokens: int
     distinct: int
-    rare_tokens: int
-    rare_distinct: int
-    pairs: np.ndarray | None = None
-    pair_shares: np.ndarray | None = None
-    symbol_shares: np.ndarray | None = None
-    weights: np.ndarray | None = None
-
-    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each word, 0 if it isn't frequent, and its symbol."""
-        place = np.minimum(np.searchsorted(self.head, codes), len(self.head) - 1)
-        known = self.head[place] == codes
-        return np.where(known, self.head_counts[place], 0), np.where(known, self.symbols[place], RARE)
+    pairs: DataFrame
+    frequent: np.ndarray
+    frequent_logs: np.ndarray
+    frequent_seen: np.ndarray
 
 
 def _token_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -69,64 +54,94 @@ def _token_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds[:-1] + np.arange(len(words.bounds) - 1)
 
 
-def _contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    before = np.concatenate(([START], symbols[:-1]))
+def _contexts(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    before = np.concatenate(([START], stream[:-1]))
     before[starts] = START
     return before
 
 
+def _pair_codes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One hash for two; ``_pair_code`` is the same for columns."""
+    return ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ after
+
+
+def _pair_code(before: str, after: str) -> Column:
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(after))
+
+
 def _fits_weights(doc_id: Column) -> Column:
     """Whether a training document serves to learn the weights; independent of which ids are held out."""
     return F.pmod(F.xxhash64(doc_id.cast("string")), F.lit(10)) == 0
 
 
+def _sums(codes: np.ndarray, fit: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place of each distinct code, how often it is counted, and how often in documents that fit the weights."""
+    _, first, group = np.unique(codes, return_index=True, return_inverse=True)
+    return first, *(np.bincount(group, part, len(first)).astype(np.int64) for part in (counted, fit & counted))
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over (text)."""
+    """(word, n, fit) over (doc_id, text): count in all documents, and in those that fit the weights."""
 
     def count(batches):
         for batch in batches:
-            streams = [_token_stream(words)[0] for _, words in column_words(batch.column(0), NOT_SPACE)]
-            if streams:
-                codes, counts = np.unique(np.concatenate(streams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+            fits = batch.column(1).to_numpy(zero_copy_only=False)
+            found = [(np.zeros(0, np.uint64), np.zeros(0, bool))]
+            for row, words in column_words(batch.column(0), NOT_SPACE):
+                stream, starts = _token_stream(words)
+                found.append((stream, np.repeat(fits[row : row + len(starts)], np.diff(np.append(starts, len(stream))))))
+            codes, fit = (np.concatenate(part) for part in zip(*found, strict=True))
+            first, n, fitted = _sums(codes, fit, np.ones(len(codes), bool))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (codes[first].view(np.int64), n, fitted)], names=["word", "n", "fit"])
 
-def _frequent(counts: DataFrame) -> Model:
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.filter(F.col("n") * HEAD_SHARE >= tokens).toPandas()
-    codes, seen = rows.word.to_numpy(np.int64).view(np.uint64), rows.n.to_numpy(np.int64)
-    if not len(codes):
-        codes, seen = np.array([END]), np.array([0])
-    order = np.argsort(codes)
-    codes, seen = codes[order], seen[order]
-    core = seen * CORE_SHARE >= max(tokens, 1)
-    symbols = np.where(core, np.cumsum(core) + START, RARE)
-    return Model(codes, seen, symbols, tokens, distinct, tokens - int(seen[core].sum()), distinct - int(core.sum()))
+    words = docs.select("text", _fits_weights(F.col("doc_id")).alias("fits")).mapInArrow(count, "word long, n long, fit long")
+    return words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("fit").alias("fit"))
 
 
-def _pair_counts(docs: DataFrame, model: Model) -> DataFrame:
-    """(before, after, n, held) over (text, held_out)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """(before, after, n, fit) over (doc_id, text, held_out); pairs that only held-out documents have count 0."""
 
     def count(batches):
         for batch in batches:
-            held = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            marks = [batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2)]
             found = []
             for row, words in column_words(batch.column(0), NOT_SPACE):
                 stream, starts = _token_stream(words)
-                symbols = shared.value.find(stream)[1]
-                owner = np.repeat(held[row : row + len(starts)], np.diff(np.append(starts, len(stream))))
-                found.append((owner << 40) | (_contexts(symbols, starts) << 20) | symbols)
+                lengths = np.diff(np.append(starts, len(stream)))
+                found.append((_contexts(stream, starts), stream, *(np.repeat(mark[row : row + len(starts)], lengths) for mark in marks)))
             if found:
-                codes, counts = np.unique(np.concatenate(found), return_counts=True)
-                part = codes >> 40
-                arrays = [(codes >> 20) & 0xFFFFF, codes & 0xFFFFF, counts * (1 - part), counts * part]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["before", "after", "n", "held"])
+                before, after, fit, held = (np.concatenate(part) for part in zip(*found, strict=True))
+                first, n, fitted = _sums(_pair_codes(before, after), fit, ~held)
+                arrays = [before[first].view(np.int64), after[first].view(np.int64), n, fitted]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["before", "after", "n", "fit"])
+
+    pairs = docs.select("text", _fits_weights(F.col("doc_id")).alias("fits"), "held_out")
+    pairs = pairs.mapInArrow(count, "before long, after long, n long, fit long")
+    return pairs.groupBy("before", "after").agg(F.sum("n").alias("n"), F.sum("fit").alias("fit"))
 
-    pairs = docs.select("text", "held_out").mapInArrow(count, "before long, after long, n long, held long")
-    return pairs.groupBy("before", "after").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+
+def _with_word_counts(pairs: DataFrame, counts: DataFrame, tokens: int) -> DataFrame:
+    """Pairs with n and fit of both words, as before_n, before_fit, after_n and after_fit.
+
+    Frequent words are looked up in a broadcast table. Pairs with a rare word
+    are dealt out by it, never by a frequent one.
+    """
+
+    def named(words: DataFrame, key: str, side: str) -> DataFrame:
+        return words.select(F.col("word").alias(key), F.struct("n", "fit").alias(side))
+
+    begin = counts.filter(F.col("word") == int(END)).withColumn("word", F.lit(int(START)).cast("long"))
+    words = counts.unionByName(begin)
+    head = words.filter(F.col("n") * HEAD_SHARE >= tokens)
+    near = pairs.join(F.broadcast(named(head, "before", "b")), "before", "left").join(F.broadcast(named(head, "after", "a")), "after", "left")
+    rare = near.filter("a is null or b is null")
+    rare = rare.withColumn("first", F.when(F.col("b").isNull(), F.col("before")).otherwise(F.col("after")))
+    rare = rare.withColumn("second", F.when(F.col("a").isNull(), F.col("after")).otherwise(F.col("before")))
+    rare = rare.join(named(counts, "first", "x").hint("merge"), "first", "left").join(named(counts, "second", "y").hint("merge"), "second", "left")
+    rare = rare.withColumn("b", F.coalesce("b", "x")).withColumn("a", F.coalesce("a", "y"))
+    found = near.filter("a is not null and b is not null").unionByName(rare.select(near.columns))
+    sides = [F.coalesce(f"{side[0]}.{part}", F.lit(0)).alias(f"{side}_{part}") for side in ("before", "after") for part in ("n", "fit")]
+    return found.select("before", "after", "n", "fit", *sides)
 
 
 def mixture_weights(level: np.ndarray, estimates: np.ndarray, held: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -140,104 +155,85 @@ def mixture_weights(level: np.ndarray, estimates: np.ndarray, held: np.ndarray,
     return weights
 
 
-def train(docs: DataFrame, counts: DataFrame) -> Model:
-    """Fit on (doc_id, text, held_out), given the counts (word, n) of the texts that aren't held out."""
-    model = _frequent(counts)
-    training = docs.filter("not held_out").select("text", _fits_weights(F.col("doc_id")).alias("held_out"))
-    pairs = staged(_pair_counts(training, model), "language-model")
-    size = int(model.symbols.max()) + 1 if model.symbols.max() else START + 1
-    after = pairs.groupBy("after").agg(F.sum("n").alias("n")).toPandas()
-    before = pairs.groupBy("before").agg(F.sum("n").alias("n")).toPandas()
-    single, context = np.zeros(size), np.zeros(size)
-    single[after.after], context[before.before] = after.n, before.n
-    symbol_shares = single / max(single.sum(), 1)
-    level = np.log2(np.maximum(context, 1)).astype(np.int64) + (context > 0)
-
-    often = F.col("n") * PAIR_SHARE >= max(model.tokens, 1)
-    kept = pairs.filter(often & (F.col("n") > 0)).toPandas()
-    levels = F.when(F.col("total") > 0, F.floor(F.log2("total")) + 1).otherwise(0)
-    totals = pairs.groupBy("before").agg(F.sum("n").alias("total"))
-    rest = pairs.filter(~(often & (F.col("n") > 0)) & (F.col("held") > 0)).join(totals, "before")
-    rest = rest.groupBy(levels.alias("level"), "after").agg(F.sum("held").alias("held")).toPandas()
-
-    shares = kept.n.to_numpy(float) / np.maximum(context[kept.before], 1)
-    events = np.concatenate([np.column_stack([shares, symbol_shares[kept.after]]), np.column_stack([np.zeros(len(rest)), symbol_shares[rest.after]])])
-    events = np.column_stack([events, np.full(len(events), 1 / size)])
-    event_level = np.concatenate([level[kept.before], rest.level.to_numpy(np.int64)]).astype(np.int64)
-    weights = mixture_weights(event_level, events, np.concatenate([kept.held, rest.held]).astype(float))
-
-    whole = pairs.withColumn("n", F.col("n") + F.col("held"))
-    for side, sums in (("after", single), ("before", context)):
-        totals = whole.groupBy(side).agg(F.sum("n").alias("n")).toPandas()
-        sums[totals[side]] = totals.n
-    kept = whole.filter(often).toPandas()
-    shares = kept.n.to_numpy(float) / np.maximum(context[kept.before], 1)
-    symbol_shares = single / max(single.sum(), 1)
-    level = np.log2(np.maximum(context, 1)).astype(np.int64) + (context > 0)
-    codes = (kept.before.to_numpy(np.int64) << 20) | kept.after.to_numpy(np.int64)
-    order = np.argsort(codes)
-    return model._replace(
-        pairs=np.append(codes[order], np.iinfo(np.int64).max),
-        pair_shares=np.append(shares[order], 0.0),
-        symbol_shares=symbol_shares,
-        weights=weights[level],
+def _level(context: Column) -> Column:
+    """0 for a context that was never seen, else its number of binary digits."""
+    return (F.floor(F.log2(context + 0.5)) + 1).cast("int")
+
+
+def _weights(pairs: DataFrame, tokens: int, distinct: int) -> np.ndarray:
+    """Mixture weights per level, from pairs with word counts; ``tokens`` and ``distinct`` are those outside the fitting part."""
+
+    def step(share: Column) -> Column:
+        return F.when(share > 0, F.round(F.log2(share) * STEPS)).cast("int")
+
+    context = F.col("before_n") - F.col("before_fit")
+    events = pairs.filter("fit > 0").groupBy(
+        _level(context).alias("level"),
+        step((F.col("n") - F.col("fit")) / F.greatest(context, F.lit(1))).alias("pair"),
+        step((F.col("after_n") - F.col("after_fit")) / F.lit(max(tokens, 1))).alias("single"),
     )
+    events = events.agg(F.sum("fit").alias("times")).toPandas()
+    shares = [np.nan_to_num(np.exp2(events[name].to_numpy(float) / STEPS)) for name in ("pair", "single")]
+    estimates = np.column_stack([*shares, np.full(len(events), 1 / (distinct + 1))])
+    weights = mixture_weights(events.level.to_numpy(np.int64), estimates, events.times.to_numpy(float))
+    weights[0, 0] = 0
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _symbol_logs(before: np.ndarray, after: np.ndarray, model: Model) -> np.ndarray:
-    """log10 of the probability of each symbol after its context."""
-    codes = (before << 20) | after
-    place = np.searchsorted(model.pairs, codes)
-    pair = np.where(model.pairs[place] == codes, model.pair_shares[place], 0.0)
-    mixed = model.weights[before]
-    return np.log10(mixed[:, 0] * pair + mixed[:, 1] * model.symbol_shares[after] + mixed[:, 2] / len(model.symbol_shares))
+def train(docs: DataFrame, counts: DataFrame) -> Model:
+    """Model for the pairs of (doc_id, text, held_out), given the word counts of those that aren't held out."""
+    sums = [F.coalesce(F.sum(x), F.lit(0)) for x in ("n", "fit")]
+    tokens, fit, distinct, kept = counts.agg(*sums, F.count("*"), F.count_if(F.col("n") > F.col("fit"))).first()
+    pairs = _with_word_counts(staged(_pair_counts(docs), "language-model"), counts, tokens)
+    weights = _weights(pairs, tokens - fit, kept)
+    own = [F.get(F.array(*map(F.lit, column.tolist())), _level(F.col("before_n"))) for column in weights.T]
+    mixed = own[0] * F.col("n") / F.greatest("before_n", F.lit(1)) + own[1] * F.col("after_n") / max(tokens, 1) + own[2] / (distinct + 1)
+    often = F.col("n") * HEAD_SHARE >= max(tokens, 1)
+    logs = pairs.select(_pair_code("before", "after").alias("pair"), F.log10(mixed).alias("log"), F.col("after_n").alias("seen"), often.alias("often"))
+    logs = staged(logs, "language-model")
+    frequent = logs.filter("often").toPandas()
+    codes = frequent.pair.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    columns = codes[order], frequent.log.to_numpy(float)[order], frequent.seen.to_numpy(np.int64)[order]
+    return Model(tokens, distinct, logs.filter("not often").drop("often"), *columns)
 
 
-def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, held_out, text) -> doc_id, held_out, n_tokens, n_known, base_score, score."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, held_out, text) -> doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.frequent_logs, np.log10(model.frequent_seen + ADDED)))
 
     def frequent_part(batches: Iterator[pa.RecordBatch]):
+        frequent, logs, singles = shared.value
         for batch in batches:
-            model = shared.value
-            sums, rare, times = [np.zeros((0, 4))], [], []
+            sums, rare, sizes = [np.zeros((0, 4))], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
             for _, words in column_words(batch.column(2), NOT_SPACE):
                 stream, starts = _token_stream(words)
-                seen, symbols = model.find(stream)
-                unseen = seen == 0
-                logs = np.log10(np.maximum(seen, 1) + ADDED)
-                within = np.where((symbols == RARE) & ~unseen, logs, 0.0) + _symbol_logs(_contexts(symbols, starts), symbols, model)
-                columns = [np.ones(len(stream)), ~unseen, np.where(unseen, 0.0, logs), within, symbols == RARE]
-                ones, known, base, own, outside = (np.add.reduceat(column.astype(float), starts) for column in columns)
-                own -= outside * np.log10(model.rare_tokens + ADDED * (model.rare_distinct + 1))
-                sums.append(np.column_stack([ones, known, base, own]))
-                for part in np.split(stream[unseen].view(np.int64), np.cumsum(np.add.reduceat(unseen.astype(int), starts))[:-1]):
-                    codes, n = np.unique(part, return_counts=True)
-                    rare.append(codes)
-                    times.append(n)
+                codes = _pair_codes(_contexts(stream, starts), stream)
+                known = np.zeros(len(codes), bool)
+                place = np.zeros(len(codes), np.int64)
+                if len(frequent):
+                    place = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
+                    known = frequent[place] == codes
+                columns = [np.ones(len(codes)), known, *(np.where(known, x[place], 0.0) if len(x) else np.zeros(len(codes)) for x in (singles, logs))]
+                sums.append(np.column_stack([np.add.reduceat(column.astype(float), starts) for column in columns]))
+                rare.append(codes[~known].view(np.int64))
+                sizes.append(np.add.reduceat((~known).astype(np.int64), starts))
             tokens, known, base, own = np.concatenate(sums).T
-            bounds = pa.array(np.concatenate(([0], np.cumsum([len(codes) for codes in rare]))).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *x]))) for x in (rare, times)]
+            bounds = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
             arrays = [pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base.copy()), pa.array(own.copy())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *arrays, *lists],
-                names=["doc_id", "held_out", "n_tokens", "known", "base", "own", "rare", "times"],
+                [batch.column(0), batch.column(1), *arrays, pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(rare)))],
+                names=["doc_id", "held_out", "n_tokens", "known", "base", "own", "rare"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"doc_id {id_type}, held_out boolean, n_tokens long, known long, base double, own double, "
-        "rare array<long>, times array<long>"
-    )
+    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, known long, base double, own double, rare array<long>"
     scored = docs.select("doc_id", "held_out", "text").mapInArrow(frequent_part, schema)
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "language-model")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "row", F.col("r.rare").alias("word"), F.col("r.times").alias("times")
+    rare = scored.select("row", F.explode("rare").alias("pair")).join(model.pairs.hint("merge"), "pair")
+    rare = rare.groupBy("row").agg(
+        F.sum("log").alias("logs"), F.sum(F.log10(F.col("seen") + ADDED)).alias("singles"), F.count_if(F.col("seen") > 0).alias("rare_known")
     )
-    log = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)
-    known = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
-    rare = rare.join(counts, "word", "left").groupBy("row").agg(F.sum(log).alias("logs"), F.sum(known).alias("rare_known"))
-    logs = F.coalesce("logs", F.lit(0.0))
     spread = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
     return scored.join(rare, "row", "left").select(
         "doc_id",
@@ -245,15 +241,15 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * spread).alias("base_score"),
-        (F.col("own") + logs).alias("score"),
+        (F.col("base") + F.coalesce("singles", F.lit(0.0)) - F.col("n_tokens") * spread).alias("base_score"),
+        (F.col("own") + F.coalesce("logs", F.lit(0.0))).alias("score"),
     )
 
 
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its log10 probability; a tenth of the ids is held out of the counts."""
+    """Every document with its log10 probability; a tenth of the ids is held out of all training."""
     docs = read_table(spark, sf_dir, "documents").select(
         "doc_id", "text", (id_remainder(F.col("doc_id"), 10) == 0).alias("held_out")
     )
     counts = staged(_word_counts(docs.filter("not held_out")), "language-model")
-    return score(docs, counts, train(docs, counts))
+    return score(docs, train(docs, counts))

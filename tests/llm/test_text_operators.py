@@ -122,7 +122,7 @@ def test_shards_are_equal_and_keep_linked_rows_together(spark):
 def test_word_scores_match_plain_counts(spark, docs):
     held = docs.withColumn("held_out", docs.doc_id == 8)
     counts = language_model._word_counts(held.filter("not held_out"))
-    rows = {r.doc_id: r for r in language_model.score(held, counts, language_model.train(held, counts)).collect()}
+    rows = {r.doc_id: r for r in language_model.score(held, language_model.train(held, counts)).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lowered(text)), None] for i, text in enumerate(TEXTS)}
     seen = Counter(word for i, words in tokens.items() if i != 8 for word in words)
     total = seen.total()
@@ -132,13 +132,23 @@ def test_word_scores_match_plain_counts(spark, docs):
         assert rows[i].n_known == sum(seen[w] > 0 for w in words) and rows[i].score < 0
 
 
+def test_rare_pairs_keep_their_own_probability_in_a_large_corpus(spark):
+    filler = [(i, " ".join(["often"] * 10_000), False) for i in range(300)]
+    rare = [(1000 + i, text, False) for i in range(10) for text in ("red apple", "green pear")]
+    asked = [(2000, "red apple", True), (2001, "red pear", True)]
+    docs = spark.createDataFrame(filler + rare + asked, "doc_id long, text string, held_out boolean")
+    counts = language_model._word_counts(docs.filter("not held_out"))
+    scores = {r.doc_id: r.score for r in language_model.score(docs, language_model.train(docs, counts)).collect()}
+    assert scores[2000] > scores[2001] + 0.5
+
+
 def test_held_out_texts_teach_the_language_model_nothing(spark):
     known = [(i, f"red apple {i % 7} green pear {i % 5}", False) for i in range(100)]
 
     def score_of_known(held_text):
         docs = spark.createDataFrame([*known, *((1000 + i, held_text, True) for i in range(50))], "doc_id long, text string, held_out boolean")
         counts = language_model._word_counts(docs.filter("not held_out"))
-        rows = language_model.score(docs, counts, language_model.train(docs, counts)).filter("not held_out").collect()
+        rows = language_model.score(docs, language_model.train(docs, counts)).filter("not held_out").collect()
         return [r.score for r in sorted(rows)]
 
     assert score_of_known("red apple 1 green pear 1") == pytest.approx(score_of_known("pear red 3 3 unknown apple"), rel=1e-12)
