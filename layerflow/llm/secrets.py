@@ -5,7 +5,9 @@ key ids, and long runs of hexadecimal digits. The method adds strings that no
 pattern covers: two first-order character Markov models, one of random
 strings and one of ordinary identifiers, are trained from labelled samples,
 and a long unbroken string counts as ``random`` when its log-likelihood ratio
-is at least ``MIN_RATIO``.
+is at least ``MIN_RATIO``. If a string as a whole is ordinary, as a long path
+is, its parts between ``/`` and ``=`` are judged. Where a pattern covers a part
+of a string, the rest of it is judged.
 
 A NULL or empty text has no secrets. Positions are code points, ends are
 exclusive. Without any sample of one kind its model is uniform. Other columns
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.llm.tables import read_table, unused_name, with_array
+from layerflow.llm.toxicity import maximal_segments
 from layerflow.llm.words import document_runs, text_blocks
 
 ASSIGNMENT = re.compile(
@@ -32,6 +35,7 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_DIGITS = re.compile(r"[0-9a-f]{32,}")
+PART = re.compile(rb"[^/=]+")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Shortest string that the models judge, and shortest one that serves as a sample of an identifier.
@@ -172,6 +176,34 @@ def looks_random(value: bytes, model: np.ndarray) -> bool:
     return len(set(value)) >= MIN_DISTINCT and ratio(value, model) >= MIN_RATIO
 
 
+def random_parts(value: bytes, model: np.ndarray) -> list[tuple[int, int]]:
+    """Where a string looks random: all of it, or else runs of its parts between ``/`` and ``=``."""
+    if len(value) < MIN_LENGTH:
+        return []
+    if looks_random(value, model):
+        return [(0, len(value))]
+    parts = [m.span() for m in PART.finditer(value)]
+    scores = np.array([ratio(value[a:b], model) for a, b in parts])
+    found = []
+    for first, last, _ in maximal_segments(scores):
+        whole = (parts[first][0], parts[last - 1][1])
+        for a, b in [whole] if looks_random(value[slice(*whole)], model) else parts[first:last]:
+            if b - a >= MIN_LENGTH and looks_random(value[a:b], model):
+                found.append((a, b))
+    return found
+
+
+def uncovered(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """What spans, sorted by start, leave of a range."""
+    for span in spans:
+        if span.end > start and span.start < end:
+            if span.start > start:
+                yield start, span.start
+            start = span.end
+    if start < end:
+        yield start, end
+
+
 def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "text") -> DataFrame:
     """Documents with a new column ``found``: all secrets as (kind, start, end), by start, then kind."""
 
@@ -180,12 +212,14 @@ def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "te
             rows = []
             for raw, runs in long_strings(batch.column(batch.schema.get_field_index(text)), MIN_LENGTH):
                 content = raw.decode(errors="replace")
-                spans = pattern_spans(content, raw)
+                fixed = pattern_spans(content, raw)
+                spans, done, shift = list(fixed), 0, 0
                 for start, end in runs:
-                    if looks_random(raw[start:end], model):
-                        a = _point(raw, start)
-                        if not any(s.start < a + end - start and a < s.end for s in spans if s.rank < 3):
-                            spans.append(Span(a, 3, a + end - start))
+                    # Bytes before the run beyond one for each code point.
+                    shift += start - done - _point(raw[done:start], start - done)
+                    done = start
+                    for a, b in uncovered(start - shift, end - shift, fixed):
+                        spans += [Span(a + first, 3, a + last) for first, last in random_parts(raw[a + shift : b + shift], model)]
                 rows.append([{"kind": KINDS[s.rank], "start": s.start, "end": s.end} for s in sorted(spans)])
             yield with_array(batch, found, pa.array(rows, _SPANS_ARROW))
 

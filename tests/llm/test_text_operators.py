@@ -68,6 +68,20 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[0] == "[SECRET] end" and hidden[3] == "see [SECRET] here" and hidden[5] is None and hidden[4] == texts[4]
 
 
+def test_secrets_inside_longer_strings_are_found(spark):
+    # Made-up credentials.
+    random = "q8Zk29xLQmT4vB7nW0pRsY6cUe"
+    path = "internationalization/configurationmanager/" * 6
+    texts = [f"é {path}{random}", f"é AKIAABCDEFGHIJKL/{random}", path]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    samples = [(random[::-1], True), ("7bX2mQ9tL4vZ8cK1wR5yN3", True)] * 20
+    samples += [("internationalization/configurationmanager", False), ("configurationmanager/internationalization", False)] * 50
+    model = secrets.train(spark.createDataFrame(samples, "value string, random boolean"))
+    hidden = {r.doc_id: r.text for r in secrets.redact(docs, model).collect()}
+    assert hidden[0] == f"é {path}[SECRET]" and hidden[2] == path
+    assert hidden[1].startswith("é [SECRET]") and not set(random[:8]) & set(hidden[1].replace("[SECRET]", ""))
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
