@@ -16,14 +16,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from layerflow.llm.tables import read_table, staged
+from layerflow.llm.tables import read_table, staged, with_array
 from layerflow.llm.words import ALPHANUMERIC, column_words
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,8 +34,7 @@ RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
-#: A word belongs to the segmentation model if it is one in this many of all words or more; so at most as many do.
-LEXICON_SHARE = 200_000
+#: Characters of the longest word that the segmentation model knows.
 LONGEST_WORD = 24
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,8 +58,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def lexicon(texts: DataFrame, text: str) -> dict[str, int]:
-    """Words that make up one in ``LEXICON_SHARE`` words of all texts or more, with their counts."""
+def word_counts(texts: DataFrame, text: str) -> DataFrame:
+    """(word, n) for every word of all texts with at most ``LONGEST_WORD`` characters."""
 
     def count(batches):
         for batch in batches:
@@ -69,13 +67,13 @@ def lexicon(texts: DataFrame, text: str) -> dict[str, int]:
             for _, found in column_words(batch.column(0), ALPHANUMERIC):
                 raw = found.text.tobytes()
                 words.update(raw[a:b] for a, b in zip(found.starts.tolist(), found.ends.tolist(), strict=True))
-            kept = {w.decode(errors="replace"): n for w, n in words.items() if len(w) <= LONGEST_WORD}
-            yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], names=["word", "n"])
+            kept = [(word, n) for word, n in ((w.decode(errors="replace"), n) for w, n in words.items()) if len(word) <= LONGEST_WORD]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], names=["word", "n"]
+            )
 
     counts = texts.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = staged(counts, "urls")
-    least = (counts.agg(F.sum("n")).first()[0] or 0) / LEXICON_SHARE
-    return {row.word: row.n for row in counts.filter(F.col("n") >= least).collect()}
+    return staged(counts, "urls")
 
 
 def segment(name: str, words: dict[str, int], total: int) -> list[str]:
@@ -95,26 +93,58 @@ def segment(name: str, words: dict[str, int], total: int) -> list[str]:
     return parts[::-1]
 
 
-def address_words(pages: DataFrame, words: dict[str, int], tokens: str = "tokens") -> DataFrame:
-    """Pages (…, host, path) with the words of both; numbers count by their length only."""
-    shared = pages.sparkSession.sparkContext.broadcast(words)
+def _address_names(pages: DataFrame) -> DataFrame:
+    """Pages (…, host, path) with ``names``: every run of letters and digits of both, after the word host or path."""
     places = pages.columns.index("host"), pages.columns.index("path")
 
     def split(batches):
-        total = sum(shared.value.values()) + 1
+        for batch in batches:
+            rows = []
+            for host, path in zip(*(batch.column(place).to_pylist() for place in places), strict=True):
+                found = ["host " + name for name in re.findall(r"[^\W_]+", host)]
+                rows.append(found + ["path " + name for name in re.findall(r"[^\W_]+", path.lower())])
+            yield with_array(batch, "names", pa.array(rows, pa.list_(pa.string())))
+
+    return pages.mapInArrow(split, StructType([*pages.schema.fields, StructField("names", ArrayType(StringType()))]))
 
-        @lru_cache(maxsize=200_000)
-        def parts(name: str) -> list[str]:
-            return [f"<{len(name)} digits>"] if name.isdigit() else segment(name, shared.value, total)
 
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """(name, parts) for distinct names (name), given (word, n) of all words; numbers count by their length only.
+
+    Each name meets the counts of the words that it holds, so no task needs all words.
+    """
+    total = (counts.agg(F.sum("n")).first()[0] or 0) + 1
+
+    def substrings(batches):
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                if not name.isdigit():
+                    words = {name[a:b] for a in range(len(name)) for b in range(a + 1, min(len(name), a + LONGEST_WORD) + 1)}
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(words)), pa.array(list(words))], names=["name", "word"])
+
+    def parts(batches):
         for batch in batches:
             rows = []
-            for host, path in zip(*(batch.column(place).to_pylist() for place in places), strict=True):
-                found = ["host " + part for name in re.findall(r"[^\W_]+", host) for part in parts(name)]
-                rows.append(found + ["path " + part for name in re.findall(r"[^\W_]+", path.lower()) for part in parts(name)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.string()))], names=[*batch.schema.names, tokens])
+            for name, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                known = {word["word"]: word["n"] for word in words or []}
+                rows.append([f"<{len(name)} digits>"] if name.isdigit() else segment(name, known, total))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.string()))], names=["name", "parts"])
 
-    return pages.mapInArrow(split, StructType([*pages.schema.fields, StructField(tokens, ArrayType(StringType()))]))
+    held = names.mapInArrow(substrings, "name string, word string").join(counts, "word")
+    held = held.groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("words"))
+    return names.join(held, "name", "left").mapInArrow(parts, "name string, parts array<string>")
+
+
+def address_words(pages: DataFrame, counts: DataFrame) -> DataFrame:
+    """Pages (…, host, path) with ``row``, a key of their own, and ``tokens``, the words of both."""
+    named = staged(_address_names(pages).withColumn("row", F.monotonically_increasing_id()), "urls")
+    single = named.select("row", F.explode("names").alias("place")).select(
+        "row", F.substring("place", 1, 5).alias("side"), F.expr("substring(place, 6)").alias("name")
+    )
+    parts = staged(split_names(staged(single.select("name").distinct(), "urls"), counts), "urls")
+    tokens = single.join(parts, "name").select("row", F.transform("parts", lambda part: F.concat("side", part)).alias("tokens"))
+    tokens = tokens.groupBy("row").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    return named.drop("names").join(tokens, "row", "left")
 
 
 def bayes_scores(pages: DataFrame, row: str, tokens: str, label: str) -> DataFrame:
@@ -135,14 +165,14 @@ def bayes_scores(pages: DataFrame, row: str, tokens: str, label: str) -> DataFra
     return pages.select(row).join(evidence, row, "left").select(row, (F.coalesce("score", F.lit(0.0)) + start).alias("score"))
 
 
-def judge(pages: DataFrame, words: dict[str, int], rules: dict[str, str], url: str = "url") -> DataFrame:
-    """Rows of (page_id, url) with host, path, rule, score (of the method) and verdict."""
+def judge(pages: DataFrame, counts: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
+    """Rows of (page_id, url) with host, path, rule, score (of the method) and verdict, given (word, n) of all words."""
     parts = pages.select("page_id", host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("ruled", F.lit(None).cast("string"))
     for rule, verdict in rules.items():
         ruled = ruled.withColumn("ruled", F.when(F.col("rule") == rule, verdict).otherwise(F.col("ruled")))
-    split = staged(address_words(ruled, words).withColumn("row", F.monotonically_increasing_id()), "urls")
+    split = staged(address_words(ruled, counts), "urls")
     method = F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW)
     return split.join(bayes_scores(split, "row", "tokens", "ruled"), "row").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "score"
@@ -153,4 +183,4 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page with its verdict."""
     pages = read_table(spark, sf_dir, "pages")
     visible = pages.select(F.regexp_replace("html", r"<[^>]*>", " ").alias("text"))
-    return judge(pages.select("page_id", "url"), lexicon(visible, "text"), RULES)
+    return judge(pages.select("page_id", "url"), word_counts(visible, "text"), RULES)

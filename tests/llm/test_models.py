@@ -45,8 +45,17 @@ def test_quality_keeps_good_documents(spark, odd_dir):
 def test_url_rules_and_segmentation(spark):
     urls = ["https://A.example.org/es/1?x", "http://example.org/en/12", "https://x.com/fr/", "https://notorg/", None, "no address", "a://b.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r.page_id: r for r in url_filter.judge(pages, {"cheap": 5, "pills": 5}, url_filter.RULES).collect()}
+    counts = spark.createDataFrame([("cheap", 5), ("pills", 5)], "word string, n long")
+    found = {r.page_id: r for r in url_filter.judge(pages, counts, url_filter.RULES).collect()}
     assert (found[0].host, found[0].path, found[0].rule, found[0].verdict) == ("a.example.org", "/es/1", "example.org/es/", "block")
     assert [found[i].rule for i in range(1, 7)] == ["example.org/en/1", "com/fr/", None, None, None, None]
     assert (found[4].host, found[5].path, found[6].host, found[6].path) == ("", "", "b.org", "")
     assert url_filter.segment("cheappills", {"cheap": 5, "pills": 5}, 11) == ["cheap", "pills"]
+
+
+def test_host_names_are_split_into_rare_words_too(spark):
+    texts = spark.createDataFrame([(" ".join(["often"] * 10_000),)] * 60 + [("cheap pills",)], "text string")
+    counts = url_filter.word_counts(texts, "text")
+    names = spark.createDataFrame([("cheappills",), ("2024",), ("oftencheap",)], "name string")
+    found = {r.name: r.parts for r in url_filter.split_names(names, counts).collect()}
+    assert found == {"cheappills": ["cheap", "pills"], "2024": ["<4 digits>"], "oftencheap": ["often", "cheap"]}
