@@ -47,7 +47,7 @@ _MARKS_ARROW = pa.struct(
 Windows = dict[int, dict[int, list[tuple[bytes, list[str]]]]]
 
 
-def benchmark_windows(items: list[tuple[str, str | None]], size: int = WINDOW) -> Windows:
+def benchmark_windows(items: list[tuple[str | None, str | None]], size: int = WINDOW) -> Windows:
     """The windows of some benchmark items, for scanning."""
     found: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
     for item_id, text in items:
@@ -57,7 +57,7 @@ def benchmark_windows(items: list[tuple[str, str | None]], size: int = WINDOW) -
                 for first, code in enumerate(combine(words.hashes, length).tolist()):
                     found[length][code][words.joined(first, length)].add(item_id)
     return {
-        length: {code: [(text, sorted(ids)) for text, ids in texts.items()] for code, texts in codes.items()}
+        length: {code: [(text, sorted(ids - {None})) for text, ids in texts.items()] for code, texts in codes.items()}
         for length, codes in found.items()
     }
 
@@ -103,10 +103,13 @@ def _merged(runs: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, str | None]]]:
-    """Benchmark items in blocks of bounded size, streamed through the driver one partition at a time."""
+def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
+    """Benchmark items in blocks of bounded size, streamed through the driver one partition at a time.
+
+    Items without id count, too: their passages are hits that name no item.
+    """
     block, chars = [], 0
-    rows = benchmark.select(F.col(item_id).cast("string"), text).dropna().distinct()
+    rows = benchmark.select(F.col(item_id).cast("string"), text).dropna(subset=[text]).distinct()
     for row in rows.toLocalIterator():
         if block and chars + len(row[1]) > BLOCK_CHARS:
             yield block

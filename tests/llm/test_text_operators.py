@@ -46,6 +46,12 @@ def test_contamination_hits_whole_windows_only(spark, docs):
     assert cut[6].split() == LONG.split()[:2] + LONG.split()[17:] and cut[0] is None
 
 
+def test_benchmark_items_without_id_count(spark, docs):
+    benchmark = spark.createDataFrame([(None, " ".join(LONG.split()[2:17]))], "item_id string, text string")
+    found = {r.doc_id: r.found for r in decontamination.mark_passages(docs, benchmark, "found").select("doc_id", "found").collect()}
+    assert found[6].hits == [[2, 17]] and found[6]["items"] == []
+
+
 def test_benchmark_in_blocks_gives_the_same_hits(spark, docs, monkeypatch):
     items = [(str(i), " ".join(LONG.split()[i : i + 13])) for i in range(6)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
