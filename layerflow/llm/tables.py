@@ -15,15 +15,35 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def staged(frame: DataFrame, label: str) -> DataFrame:
+def staged(frame: DataFrame, label: str, folders: Iterable[str] = ()) -> DataFrame:
     """The same rows, written to a new folder of the shared work root and read back.
 
-    Cuts the lineage; a lost executor then only costs a read.
+    Cuts the lineage; a lost executor then only costs a read. ``folders`` names
+    columns whose values get folders of their own, so that a filter on them
+    reads no other rows.
     """
     spark = frame.sparkSession
     path = f"{new_run_dir(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.partitionBy(*folders).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+#: Groups holding over one in this many of the grouped rows are joined by broadcast.
+HOT_GROUPS = 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group, NULL for rows without one.
+
+    ``groups`` has one row per ``key`` and says in ``size`` how many rows it
+    has. At most ``HOT_GROUPS`` groups can be large enough for the broadcast,
+    so it has a bound, and no large group is gathered in one task.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_hot = F.col(size) * HOT_GROUPS > total
+    hot = F.broadcast(groups.filter(is_hot))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.filter(~is_hot), key, "left")
+    return rows.join(hot, key).unionByName(rest)
 
 
 def unused_name(taken: Iterable[str], base: str) -> str:
