@@ -43,13 +43,11 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
-        entries = pa.Table.from_batches([*waiting, batch]).combine_chunks()
-        columns = [entries.column(name).combine_chunks() for name in SAME]
-        differs = reduce(np.logical_or, (np.asarray(pc.not_equal(c[1:], c[:-1])) for c in columns))
+        columns = [pa.concat_arrays(parts) for parts in zip(*(b.columns for b in [*waiting, batch]), strict=True)]
+        differs = reduce(np.logical_or, (np.asarray(pc.not_equal(c[1:], c[:-1])) for c in columns[: len(SAME)]))
         starts = np.flatnonzero(np.concatenate(([True], differs)))
-        sizes = np.add.reduceat(np.asarray(entries.column("group_size")), starts)
-        firsts = entries.take(pa.array(starts)).drop_columns("group_size").append_column("group_size", pa.array(sizes))
-        merged = firsts.combine_chunks().to_batches()[0]
+        sizes = np.add.reduceat(np.asarray(columns[-1]), starts)
+        merged = pa.RecordBatch.from_arrays([*(c.take(pa.array(starts)) for c in columns[:-1]), pa.array(sizes)], names=ENTRY)
         waiting = [merged.slice(len(merged) - 1)]
         yield merged.slice(0, len(merged) - 1)
     yield from waiting

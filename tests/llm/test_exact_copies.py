@@ -27,10 +27,12 @@ def test_copies_match_a_plain_grouping(spark, largest, partitions, fan_in):
     rows += [(3, "the same text"), (600, "twice"), (600, "twice"), (601, "The same text")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 run", "1 row", "2 keep_id").repartition(partitions)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         found = exact_copies.exact_copies(docs, largest, fan_in).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found), key=str) == plain(rows, largest)
     kept = [r for r in found if r.kept]
     assert len(kept) == len({text or "" for _, text in rows})
