@@ -2,15 +2,16 @@
 
 ``from_json`` is lenient on its own: it accepts single quotes, ignores text
 after the first value and reads two concatenated objects as one. The body is
-therefore read as a member of an object that ends with a marker: the parser
-reaches the marker only when the body is one well-formed value.
+therefore read as the first of two array elements, the second of which is a
+marker. Text that is not one well-formed object either breaks the array, ends
+it before the marker or adds elements.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from layerflow.functions._util import as_col, let
 
@@ -18,18 +19,25 @@ from layerflow.functions._util import as_col, let
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# Member that follows the body; a name that bodies won't hold.
+# Only member of the element that follows the body; a name that bodies won't hold.
 END_MARKER = "layerflow-end-of-body"
 
 
-def _single(text: Column, element: DataType) -> Column:
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{END_MARKER}":1}}'))
-    schema = StructType([StructField("value", element), StructField(END_MARKER, IntegerType())])
-    return let(F.from_json(wrapped, schema, STRICT_JSON), lambda o: F.when(o[END_MARKER] == 1, o["value"]))
+def _single(text: Column, element: StructType | MapType) -> Column:
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":1}}]'))
+    is_struct = isinstance(element, StructType)
+    marked = StructType([*element.fields, StructField(END_MARKER, StringType())]) if is_struct else element
 
+    def first(elements: Column) -> Column:
+        body = F.get(elements, F.lit(0))
+        value = F.when(body.isNotNull(), F.struct(*(body[f.name].alias(f.name) for f in element.fields))) if is_struct else body
+        return F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))[END_MARKER] == "1"), value)
 
-def parse_object(text: Column | str, schema: DataType) -> Column:
-    """Read ``text`` against ``schema`` when it is one well-formed JSON value.
+    return let(F.from_json(wrapped, ArrayType(marked), STRICT_JSON), first)
+
+
+def parse_object(text: Column | str, schema: StructType) -> Column:
+    """Read ``text`` against ``schema`` when it is one well-formed JSON object.
 
     Missing and JSON-null members give NULL fields; a body that is NULL, not
     well-formed or more than one value gives a NULL struct. Leaves declared as

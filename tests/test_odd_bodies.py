@@ -6,8 +6,11 @@ All bodies are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,6 +31,30 @@ def test_only_one_whole_object_is_read(spark, body):
     assert row[0] is None and row[2] == "malformed"
 
 
+PIECES = ['{"a":1}', '{"a":{"code":429}}', '"b":2', '"value":{"code":429}', "[1]", '"x"', "5", "null", "{", "}", "[", "]", ",", ":", '"', " ", "junk", "{}"]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=5).map("".join), min_size=300, max_size=300))
+def test_joined_pieces_are_read_like_python_reads_them(spark, bodies):
+    def members(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return None
+        return set(value) if isinstance(value, dict) else None
+
+    bodies += ['{"a":1},"b":2', '{"a":1},"value":{"code":429}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}]}']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        "body", F.map_keys(object_members("body")).alias("keys"), parse_object("body", PAYLOAD).alias("payload"), body_status("body").alias("status")
+    )
+    for row in rows.collect():
+        expected = members(row.body)
+        assert (set(row["keys"]) if row["keys"] is not None else None) == expected, row.body
+        assert (row.payload is None) == (expected is None), row.body
+        assert (row.status == "malformed") == (expected is None), row.body
+
+
 def test_numbers_need_the_shape_of_numbers(spark):
     texts = ["21.4f", "21.4d", "0x1p3", "NaN", "Infinity", "21.45", " 3 ", "1e1", "n/a", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(round_magnitude("t")).collect()
