@@ -61,6 +61,7 @@ from layerflow.plans.layers import (
     target_table_def,
     write_errors,
 )
+from layerflow.sources.landing import read_landing_root
 from layerflow.sources.messages import read_records, read_table
 from layerflow.sources.tables import (
     Layout,
@@ -126,7 +127,7 @@ def base_day(spark: SparkSession, layout: Layout, feed: FeedSpec, day: dt.date)
 
     Fails, leaving the partition alone, when nothing has landed for the day.
     """
-    landed = jobs.read_landing_root(spark, landing_root(layout, feed)).filter(F.col("ingest_day") == F.lit(day))
+    landed = read_landing_root(spark, landing_root(layout, feed)).filter(F.col("ingest_day") == F.lit(day))
     if landed.isEmpty():
         raise GateFailed(f"no landed {feed.name} records for {day}")
     return write_partition(spark, feed.flatten(landed), layout, base_table_def(spark, feed), date_partition(day))
@@ -243,7 +244,7 @@ def backfill_feed(
     """
     create_layer_tables(spark, layout, targets)
     finished = f"{layout.root.rstrip('/')}/_backfills/{name or uuid.uuid4().hex}/{feed.name}"
-    landed = jobs.read_landing_root(spark, landing_root(layout, feed))
+    landed = read_landing_root(spark, landing_root(layout, feed))
     landed_first, landed_last = landed.agg(F.min("ingest_day"), F.max("ingest_day")).first()
     if landed_first is None:
         return spark.createDataFrame([], REPORT_DDL)
@@ -472,7 +473,7 @@ def base_day_step(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = run_layout(spark, "base_day_step")
     land_feed(spark, layout, feed, _record_stream(spark, source_dir, feed))
     backfill_feed(spark, layout, feed, [])
-    landed = jobs.read_landing_root(spark, landing_root(layout, feed))
+    landed = read_landing_root(spark, landing_root(layout, feed))
     day = _busiest(landed.select("ingest_day"))
     base_day(spark, layout, feed, day)
     return spark.table(layout.table("base", feed.base_table)).filter(_stamp_is(day))

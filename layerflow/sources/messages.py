@@ -51,13 +51,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_records(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Topic records of one feed with their declared schema."""
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path(source_dir, name))
-
-
-def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Read a landing set from its root, every line of every day.
-
-    Reading the root lets Spark honour the streaming sink's commit log, so
-    files of an uncommitted micro-batch are never seen. The day folders are
-    ``ingest_day=yyyy-MM-dd``; filter on ``ingest_day`` to prune them.
-    """
-    return spark.read.schema(LANDING_SCHEMA).json(landing_root)

@@ -36,7 +36,6 @@ from layerflow.operators.quality import (
     error_records,
 )
 from layerflow.plans.feeds import ASTEROID, FEEDS, TARGETS, FeedSpec, approach_typed
-from layerflow.sources.messages import LANDING_SCHEMA
 
 DEFAULT_TIMEOUT_S = 1800
 
@@ -88,9 +87,7 @@ def stop_after_first_commit(query: StreamingQuery, timeout_s: float = DEFAULT_TI
 # ---------------------------------------------------------------- landing
 
 
-def landing_writer(
-    records: DataFrame, landing_root: str, checkpoint: str, max_files: int | None = None
-):
+def landing_writer(records: DataFrame, landing_root: str, checkpoint: str):
     """Writer filing each record body, decoded as UTF-8, as one JSON line by ingest day.
 
     The text is kept as it is: no trimming, no parsing. Coordinates and time
@@ -116,11 +113,6 @@ def land(records: DataFrame, landing_root: str, checkpoint: str, timeout_s: floa
     return drain(query, timeout_s)
 
 
-def read_landing_root(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The landing set read from its root through the sink's commit log."""
-    return spark.read.schema(LANDING_SCHEMA).json(landing_root)
-
-
 # ---------------------------------------------------------------- base tables
 
 

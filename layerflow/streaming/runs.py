@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from layerflow.plans.feeds import ASTEROID, FEEDS, PICTURE, FeedSpec
 from layerflow.plans.layers import DEFAULT_OWNER, last_ingest_day
 from layerflow.session import new_run_dir
+from layerflow.sources.landing import merge_small_files, read_landing_root
 from layerflow.sources.messages import read_records
 from layerflow.streaming import jobs
 from layerflow.streaming.sources import folder_record_stream, publish_records
@@ -26,7 +27,7 @@ def record_stream(spark: SparkSession, source_dir: str, feed: FeedSpec, max_file
 def _land_feed(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
     run = new_run_dir(spark, f"land_{feed.name}")
     jobs.land(record_stream(spark, source_dir, feed), f"{run}/landing", f"{run}/_checkpoints/{feed.name}")
-    return jobs.read_landing_root(spark, f"{run}/landing")
+    return read_landing_root(spark, f"{run}/landing")
 
 
 def land_picture_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,10 +56,35 @@ def land_resume_after_stop(spark: SparkSession, source_dir: str, files: int = 8)
         first = jobs.landing_writer(folder_record_stream(spark, topic, max_files_per_trigger=1), root, ck).start()
         jobs.stop_after_first_commit(first)
         jobs.land(folder_record_stream(spark, topic, max_files_per_trigger=1), root, ck)
-        landed.append(jobs.read_landing_root(spark, root).select(F.lit(feed.name).alias("feed"), "value", "ingest_day"))
+        landed.append(read_landing_root(spark, root).select(F.lit(feed.name).alias("feed"), "value", "ingest_day"))
     return landed[0].unionByName(landed[1])
 
 
+def compact_landing(spark: SparkSession, source_dir: str, files: int = 4) -> DataFrame:
+    """Land both feeds in several micro-batches, then merge each day's files; one row per feed and day.
+
+    Gives the day's landed records, those without a body, and the files that a
+    reader opens for them. Each of the ``files`` slices of a topic is a range
+    of its partitions and offsets, so most days lie in several of them.
+    """
+    run = new_run_dir(spark, "compact_landing")
+    days = []
+    for feed in (PICTURE, ASTEROID):
+        topic, root = f"{run}/topics/{feed.name}", f"{run}/landing/{feed.name}"
+        publish_records(read_records(spark, source_dir, feed.records_table), topic, files, ("topic_partition", "msg_offset"))
+        jobs.land(folder_record_stream(spark, topic, max_files_per_trigger=1), root, f"{run}/_checkpoints/{feed.name}")
+        merge_small_files(spark, root)
+        rows = read_landing_root(spark, root).select("ingest_day", "value", F.input_file_name().alias("file"))
+        days.append(
+            rows.groupBy(F.lit(feed.name).alias("feed"), "ingest_day").agg(
+                F.count("*").alias("records"),
+                F.count_if(F.col("value").isNull()).alias("null_bodies"),
+                F.count_distinct("file").alias("files"),
+            )
+        )
+    return days[0].unionByName(days[1])
+
+
 def _stream_base(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
     run = new_run_dir(spark, f"stream_base_{feed.name}")
     jobs.stream_base(record_stream(spark, source_dir, feed), feed, f"{run}/{feed.base_table}", f"{run}/_checkpoint")

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from layerflow.sources.landing import read_landing_root
 from layerflow.sources.tables import (
     Layout,
     TableDef,
@@ -56,12 +57,12 @@ def test_landing_resumes_without_loss_or_repeats(spark):
     day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     publish_records(_records(spark, [(0, {"a": 1}), (1, {"a": 2}), (2, {"a": 3})], day1), topic, 1)
     assert jobs.land(folder_record_stream(spark, topic), root, ck) == 3
-    assert jobs.read_landing_root(spark, root).count() == 3
+    assert read_landing_root(spark, root).count() == 3
     publish_records(_records(spark, [(3, {"a": 4})], day2), topic, 1)
     jobs.land(folder_record_stream(spark, topic), root, ck)
-    assert jobs.read_landing_root(spark, root).count() == 4
+    assert read_landing_root(spark, root).count() == 4
     assert jobs.land(folder_record_stream(spark, topic), root, ck) == 0
-    landed = jobs.read_landing_root(spark, root)
+    landed = read_landing_root(spark, root)
     assert Counter(r.ingest_day for r in landed.collect()) == Counter({day1: 3, day2: 1})
 
 
