@@ -147,7 +147,7 @@ def drop_layer(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
 
 def _partition_spec(values: Mapping[str, object]) -> str:
     def lit(v):
-        return f"'{v}'" if isinstance(v, str) else str(int(v))
+        return "'{}'".format(v.replace("\\", "\\\\").replace("'", "\\'")) if isinstance(v, str) else str(int(v))
 
     return ", ".join(f"`{k}` = {lit(v)}" for k, v in values.items())
 
@@ -272,15 +272,26 @@ def replace_days(
     held = spark.table(layout.table(table.layer, table.name)).filter(in_span)
     for column, value in (fixed or {}).items():
         held = held.filter(F.col(column) == F.lit(value))
-    stale = _days(held)
+    return replace_listed_days(spark, df, layout, table, stamps(held), fixed)
+
+
+def replace_listed_days(
+    spark: SparkSession,
+    df: DataFrame,
+    layout: Layout,
+    table: TableDef,
+    days: set[tuple[int, int, int]],
+    fixed: Mapping[str, object] | None = None,
+) -> int:
+    """Replace the partitions that ``df`` has rows for, and empty the others of ``days``."""
     written = replace_present_partitions(spark, df, layout, table)
-    for year, month, day in stale - _days(df) if stale else ():
+    for year, month, day in days - stamps(df) if days else ():
         _clear_partition(spark, layout, table, {**(fixed or {}), "year": year, "month": month, "day": day})
     return written
 
 
-def _days(df: DataFrame) -> set[tuple[int, int, int]]:
-    """Stamps that occur in ``df``: at most one per calendar day."""
+def stamps(df: DataFrame) -> set[tuple[int, int, int]]:
+    """Days that occur in ``df``, as (year, month, day): at most one per calendar day."""
     return {tuple(r) for r in df.select("year", "month", "day").distinct().collect()}
 
 

@@ -84,6 +84,19 @@ def stop_after_first_commit(query: StreamingQuery, timeout_s: float = DEFAULT_TI
     return done
 
 
+def finish(query: StreamingQuery) -> int:
+    """Let a running query take what is available, then stop it; returns the number of batches it ran.
+
+    For sources that split what is available into micro-batches by
+    themselves, which ``availableNow`` would end after the first one.
+    """
+    try:
+        query.processAllAvailable()
+        return sum(int(p["numInputRows"]) > 0 for p in query.recentProgress)
+    finally:
+        query.stop()
+
+
 # ---------------------------------------------------------------- landing
 
 
