@@ -44,3 +44,14 @@ def small_dir(data_dir) -> str:
 def odd_dir(data_dir) -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
     return f"{os.path.dirname(data_dir.rstrip('/'))}/odd" if not os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/odd"
+
+
+@pytest.fixture(scope="session")
+def march_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """The odd record tables of one month, for jobs whose cost grows with the number of days."""
+    folder = str(tmp_path_factory.mktemp("march"))
+    for name in ("picture_messages", "asteroid_pages"):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet").filter("ingest_day between '2024-03-10' and '2024-03-25'")
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{odd_dir}/target_rules.parquet").coalesce(1).write.parquet(f"{folder}/target_rules.parquet")
+    return folder

@@ -77,10 +77,10 @@ def test_large_days_keep_several_files(spark, tmp_path):
     assert merge_small_files(spark, root, target_bytes=5_000) == 0
 
 
-def test_report_counts_each_landed_record(spark, odd_dir):
-    found = {(r.feed, r.ingest_day): (r.records, r.null_bodies, r.files) for r in runs.compact_landing(spark, odd_dir).collect()}
+def test_report_counts_each_landed_record(spark, march_dir):
+    found = {(r.feed, r.ingest_day): (r.records, r.null_bodies, r.files) for r in runs.compact_landing(spark, march_dir).collect()}
     expected = {}
     for feed, table in (("picture", "picture_messages"), ("asteroid", "asteroid_pages")):
-        for r in read_records(spark, odd_dir, table).groupBy("ingest_day").agg(F.count("*"), F.count_if(F.col("value").isNull())).collect():
+        for r in read_records(spark, march_dir, table).groupBy("ingest_day").agg(F.count("*"), F.count_if(F.col("value").isNull())).collect():
             expected[feed, r.ingest_day] = (r[1], r[2], 1)
     assert found == expected

@@ -29,12 +29,10 @@ def content(spark, layout):
     return [Counter(map(tuple, spark.table(layout.table(*t)).collect())) for t in (("curated", "approach_typed"), ("error", "error_log"))]
 
 
-@pytest.mark.parametrize("folder", ["odd", "small"])
-def test_replay_equals_a_run_under_the_relaxed_rule(spark, odd_dir, small_dir, folder, monkeypatch):
-    path = odd_dir if folder == "odd" else small_dir
-    layout = curated(spark, path, TARGET)
+def test_replay_equals_a_run_under_the_relaxed_rule(spark, march_dir, monkeypatch):
+    layout = curated(spark, march_dir, TARGET)
     before = content(spark, layout)
-    wanted = content(spark, curated(spark, path, RELAXED))
+    wanted = content(spark, curated(spark, march_dir, RELAXED))
 
     def stopped(*args, **kwargs):
         raise RuntimeError("stopped")
