@@ -3,6 +3,7 @@
 from layerflow.functions.casts import (
     lenient_date,
     round_magnitude,
+    round_magnitude_text,
     strict_date,
     to_bigint,
     to_double,
@@ -29,6 +30,7 @@ __all__ = [
     "parse_object",
     "record_json",
     "round_magnitude",
+    "round_magnitude_text",
     "serialize_record",
     "strict_date",
     "to_bigint",

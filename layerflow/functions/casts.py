@@ -64,6 +64,17 @@ def round_magnitude(text: Column | str) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), F.round(c.try_cast("float"), 1)).cast("float")
 
 
+def round_magnitude_text(text: Column | str) -> Column:
+    """The number that the text states, rounded half up to one place, as a 32-bit float.
+
+    ``10.45`` gives 10.5, where :func:`round_magnitude` gives 10.4. Numbers
+    that a decimal of 38 digits can't hold exactly enough are rounded as floats.
+    """
+    c = as_col(text)
+    exact = F.coalesce(*(F.round(F.trim(c).try_cast(f"decimal(38,{places})"), 1).cast("float") for places in (30, 15)))
+    return F.when(round_magnitude(c).isNotNull(), F.coalesce(exact, round_magnitude(c)))
+
+
 def to_flag(text: Column | str) -> Column:
     """Boolean from text, after trimming and ignoring case.
 

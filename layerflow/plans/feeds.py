@@ -242,15 +242,15 @@ def recent_stats(recent: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def approach_typed(kept: DataFrame) -> DataFrame:
-    """Ids to ints, strict dates, magnitude rounded as a float, flags to booleans."""
+def approach_typed(kept: DataFrame, magnitude: Callable[[str], F.Column] = round_magnitude) -> DataFrame:
+    """Ids to ints, strict dates, magnitude rounded (as a float by default), flags to booleans."""
     return kept.select(
         to_int32("id").alias("id"),
         strict_date("date").alias("date"),
         to_int32("neo_reference_id").alias("neo_reference_id"),
         "name",
         "orbit_url",
-        round_magnitude("absolute_magnitude_h").alias("absolute_magnitude_h"),
+        magnitude("absolute_magnitude_h").alias("absolute_magnitude_h"),
         to_flag("is_potentially_hazardous_asteroid").alias("is_potentially_hazardous_asteroid"),
         to_flag("is_sentry_object").alias("is_sentry_object"),
         *STAMP_COLUMNS,
