@@ -56,24 +56,24 @@ class ByteLevelTokenizer:
     """Token ids of a byte-level BPE tokenizer file.
 
     Merging by rank gives the same ids several times faster than the file's
-    own library, which remains in use for texts that the fast one can't split.
+    own library, which remains in use for texts that the fast one can't split
+    and for those that spell out a special token, such as ``<|endoftext|>``.
     """
 
     def __init__(self, tokenizer_json: str):
         self.exact = Tokenizer.from_str(tokenizer_json)
-        self.exact.encode_special_tokens = True
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [byte for byte in range(256) if byte not in printable]
         byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        special = {token["content"] for token in json.loads(tokenizer_json)["added_tokens"]}
-        ranks = {bytes(map(byte_of.get, token)): rank for token, rank in vocabulary.items() if token not in special}
+        self.special = {token["content"] for token in json.loads(tokenizer_json)["added_tokens"]}
+        ranks = {bytes(map(byte_of.get, token)): rank for token, rank in vocabulary.items() if token not in self.special}
         self.fast = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
-        if len(text) >= 50_000 and LONG_SPACE.search(text):
+        if any(token in text for token in self.special) or (len(text) >= 50_000 and LONG_SPACE.search(text)):
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

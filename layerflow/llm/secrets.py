@@ -98,9 +98,14 @@ def long_strings(column: pa.Array, shortest: int) -> Iterator[tuple[bytes, list[
             )
 
 
-def _point(raw: bytes, place: int) -> int:
-    """Code points before a byte position."""
-    return len(raw[:place].decode(errors="replace"))
+def _in_points(raw: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of symbols, in order, with their positions in code points instead of bytes."""
+    found, byte, point = [], 0, 0
+    for start, end in runs:
+        point += len(raw[byte:start].decode(errors="replace"))
+        found.append((point, point + end - start))
+        byte, point = end, point + end - start
+    return found
 
 
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -116,15 +121,25 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
             for raw, runs in long_strings(batch.column(0), MIN_SAMPLE):
                 if not runs:
                     continue
+                values += [raw[start:end].decode() for start, end in runs]
                 secret = pattern_spans(raw.decode(errors="replace"), raw)
-                for start, end in runs:
-                    values.append(raw[start:end].decode())
-                    labels.append(bool(secret) and any(s.start <= _point(raw, start) < s.end for s in secret))
+                labels += _begin_inside(_in_points(raw, runs), secret) if secret else [False] * len(runs)
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels, pa.bool_())], names=["value", "random"])
 
     return docs.select(text).mapInArrow(samples, "value string, random boolean")
 
 
+def _begin_inside(runs: list[tuple[int, int]], spans: list[Span]) -> list[bool]:
+    """Whether each run begins within a span; both are sorted by start."""
+    inside, next_span, reach = [], 0, 0
+    for start, _ in runs:
+        while next_span < len(spans) and spans[next_span].start <= start:
+            reach = max(reach, spans[next_span].end)
+            next_span += 1
+        inside.append(start < reach)
+    return inside
+
+
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character transition, from samples (value string, random boolean).
 
@@ -193,15 +208,26 @@ def random_parts(value: bytes, model: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def uncovered(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """What spans, sorted by start, leave of a range."""
+def uncovered(runs: list[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[int, int, int]]:
+    """What spans leave of each run, as (number of the run, start, end); both are sorted by start."""
+    joined: list[list[int]] = []
     for span in spans:
-        if span.end > start and span.start < end:
-            if span.start > start:
-                yield start, span.start
-            start = span.end
-    if start < end:
-        yield start, end
+        if joined and span.start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], span.end)
+        else:
+            joined.append([span.start, span.end])
+    first = 0
+    for number, (start, end) in enumerate(runs):
+        while first < len(joined) and joined[first][1] <= start:
+            first += 1
+        at = first
+        while at < len(joined) and joined[at][0] < end:
+            if joined[at][0] > start:
+                yield number, start, joined[at][0]
+            start = joined[at][1]
+            at += 1
+        if start < end:
+            yield number, start, end
 
 
 def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "text") -> DataFrame:
@@ -213,46 +239,40 @@ def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "te
             for raw, runs in long_strings(batch.column(batch.schema.get_field_index(text)), MIN_LENGTH):
                 content = raw.decode(errors="replace")
                 fixed = pattern_spans(content, raw)
-                spans, done, shift = list(fixed), 0, 0
-                for start, end in runs:
-                    # Bytes before the run beyond one for each code point.
-                    shift += start - done - _point(raw[done:start], start - done)
-                    done = start
-                    for a, b in uncovered(start - shift, end - shift, fixed):
-                        spans += [Span(a + first, 3, a + last) for first, last in random_parts(raw[a + shift : b + shift], model)]
+                spans, points = list(fixed), _in_points(raw, runs)
+                for number, a, b in uncovered(points, fixed):
+                    shift = runs[number][0] - points[number][0]
+                    spans += [Span(a + first, 3, a + last) for first, last in random_parts(raw[a + shift : b + shift], model)]
                 rows.append([{"kind": KINDS[s.rank], "start": s.start, "end": s.end} for s in sorted(spans)])
             yield with_array(batch, found, pa.array(rows, _SPANS_ARROW))
 
     return docs.mapInArrow(scan, T.StructType([*docs.schema.fields, T.StructField(found, SPANS)]))
 
 
+def _hidden(text: str, spans: list[dict], mark: str) -> str:
+    """The text with ``mark`` for each group of overlapping spans, which are sorted by start."""
+    pieces, done = [], 0
+    for span in spans:
+        if span["end"] > done:
+            if span["start"] >= done:
+                pieces += [text[done : span["start"]], mark]
+            done = span["end"]
+    return "".join([*pieces, text[done:]])
+
+
 def redact(docs: DataFrame, model: np.ndarray, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """All documents, each secret in their texts replaced by ``mark``."""
     found = unused_name(docs.columns, "found")
-    column = F.col(text)
-    pieces = F.aggregate(
-        F.col(found),
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda state, span: F.when(
-            span["end"] > state["at"],
-            F.struct(
-                F.concat(
-                    state["done"],
-                    F.when(
-                        (span["start"] >= state["at"]),
-                        F.concat(column.substr((state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int")), F.lit(mark)),
-                    ).otherwise(F.lit("")),
-                ).alias("done"),
-                span["end"].alias("at"),
-            ),
-        ).otherwise(state),
-    )
-    clean = F.concat(pieces["done"], column.substr((pieces["at"] + 1).cast("int"), F.length(column)))
-    return (
-        find_secrets(docs, model, found, text)
-        .withColumn(text, F.when(F.size(found) > 0, clean).otherwise(column))
-        .select(docs.columns)
-    )
+
+    def hide(batches):
+        for batch in batches:
+            place = batch.schema.get_field_index(text)
+            texts, spans = batch.column(place).to_pylist(), batch.column(batch.schema.get_field_index(found)).to_pylist()
+            clean = [_hidden(content, own, mark) if own else content for content, own in zip(texts, spans, strict=True)]
+            columns = [pa.array(clean, pa.string()) if i == place else column for i, column in enumerate(batch.columns[:-1])]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+
+    return find_secrets(docs, model, found, text).mapInArrow(hide, docs.schema)
 
 
 def _listed(spans: Column) -> Column:

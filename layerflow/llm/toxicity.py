@@ -12,7 +12,8 @@ on the labelled texts, turns it into a probability.
 A text without evidence, NULL and empty ones included, gets the score of a
 text without segments. Labels are used for training only. Training reads at
 most ``LABELLED_DOCS`` labelled documents, chosen by a hash of their ids; a
-document with several labels is toxic if one of them says so.
+document with several labels is toxic if one of them says so. Without labels
+no text counts as toxic.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ PRIOR = 2.0
 #: Least log-odds of a word that speaks for toxicity, and the cost of any other word.
 LEAST = 1.0
 DRIFT = 0.15
+#: Log-odds of every text where nothing is labelled.
+UNLABELLED = -4.0
 
 
 class Model(NamedTuple):
@@ -121,22 +124,26 @@ def word_scores(words, model: Model) -> np.ndarray:
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments as (start, end, score), in one pass over the positive scores."""
+    """All maximal-scoring segments as (start, end, score), in linear time.
+
+    Each segment remembers the last one before it that begins lower; the
+    search for what a new segment extends jumps along these links.
+    """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for place in np.flatnonzero(scores > 0).tolist():
         start, left, right = place, float(sums[place]), float(sums[place + 1])
-        while found:
-            # The last segment that begins lower than this one; any between them can't be extended.
-            back = len(found) - 1
-            while back >= 0 and found[back][2] >= left:
-                back -= 1
-            if back < 0 or found[back][3] >= right:
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= right:
                 break
-            start, left = found[back][0], found[back][2]
-            del found[back:]
-        found.append((start, place + 1, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+            start, _, left, _, below = found[lower]
+            del found[lower:]
+            lower = below
+        found.append((start, place + 1, left, right, lower))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def _evidence(words, model: Model) -> np.ndarray:
@@ -186,6 +193,8 @@ def train(docs: DataFrame, sample: DataFrame) -> Model:
     if (seen.score > 0).any():
         model = model._replace(decay=_decay(seen.score.to_numpy(), seen.n.to_numpy()))
     rows = evidence(texts.select("text", "toxic"), model).toPandas()
+    if rows.empty:
+        return model._replace(base=UNLABELLED)
     slope, base = _logistic(rows.evidence.to_numpy(), rows.toxic.to_numpy(float))
     return model._replace(slope=max(slope, 1e-3), base=base)
 

@@ -34,8 +34,10 @@ RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
-#: Characters of the longest word that the segmentation model knows.
-LONGEST_WORD = 24
+#: Characters of the longest word that the segmentation model knows: as many as a label of a host has at most.
+LONGEST_WORD = 63
+#: Substrings that go to Spark at once.
+SUBSTRINGS = 50_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -111,16 +113,31 @@ def _address_names(pages: DataFrame) -> DataFrame:
 def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """(name, parts) for distinct names (name), given (word, n) of all words; numbers count by their length only.
 
-    Each name meets the counts of the words that it holds, so no task needs all words.
+    Each name meets the counts of the words that it holds, so no task needs
+    all words. Names travel as a hash; where two share one, each also gets the
+    other's words, which it never looks up.
     """
     total = (counts.agg(F.sum("n")).first()[0] or 0) + 1
 
     def substrings(batches):
+        keys, words = [], []
+
+        def gathered():
+            rows = pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string())], names=["key", "word"])
+            keys.clear()
+            words.clear()
+            return rows
+
         for batch in batches:
-            for name in batch.column(0).to_pylist():
-                if not name.isdigit():
-                    words = {name[a:b] for a in range(len(name)) for b in range(a + 1, min(len(name), a + LONGEST_WORD) + 1)}
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(words)), pa.array(list(words))], names=["name", "word"])
+            for key, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for at in range(0, 0 if name.isdigit() else len(name), LONGEST_WORD):
+                    starts = range(at, min(at + LONGEST_WORD, len(name)))
+                    new = {name[a:b] for a in starts for b in range(a + 1, min(len(name), a + LONGEST_WORD) + 1)}
+                    keys += [key] * len(new)
+                    words += new
+                    if len(keys) > SUBSTRINGS:
+                        yield gathered()
+        yield gathered()
 
     def parts(batches):
         for batch in batches:
@@ -130,9 +147,11 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
                 rows.append([f"<{len(name)} digits>"] if name.isdigit() else segment(name, known, total))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.string()))], names=["name", "parts"])
 
-    held = names.mapInArrow(substrings, "name string, word string").join(counts, "word")
-    held = held.groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("words"))
-    return names.join(held, "name", "left").mapInArrow(parts, "name string, parts array<string>")
+    keyed = names.select(F.xxhash64("name").alias("key"), "name")
+    # Spark expects as few substrings as names and would broadcast them.
+    held = keyed.mapInArrow(substrings, "key long, word string").hint("merge").join(counts, "word")
+    held = held.groupBy("key").agg(F.collect_set(F.struct("word", "n")).alias("words"))
+    return keyed.join(held, "key", "left").select("name", "words").mapInArrow(parts, "name string, parts array<string>")
 
 
 def address_words(pages: DataFrame, counts: DataFrame) -> DataFrame:

@@ -92,7 +92,6 @@ def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
     exact = Tokenizer.from_str(packing.tokenizer_file())
-    exact.encode_special_tokens = True
     rows = packing.pack(docs, packing.tokenizer_file()).collect()
     for doc_id, text in enumerate(TEXTS):
         pieces = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == doc_id)
@@ -184,3 +183,14 @@ def test_checksum_of_an_id_is_unsigned(spark):
 
     frame = spark.range(50)
     assert [r[0] for r in frame.select(id_remainder(frame.id, 10)).collect()] == [zlib.crc32(str(i).encode()) % 10 for i in range(50)]
+
+
+def test_special_tokens_in_a_text_get_their_own_id(spark):
+    from tokenizers import Tokenizer
+
+    exact = Tokenizer.from_str(packing.tokenizer_file())
+    text = "one <|endoftext|> two<|endoftext|>"
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), packing.tokenizer_file()).collect()
+    ids = [i for r in sorted(rows, key=lambda r: r.start) for i in np.frombuffer(r.ids, "<u4").tolist()]
+    special = exact.token_to_id("<|endoftext|>")
+    assert ids == exact.encode(text, add_special_tokens=False).ids + [0] and ids.count(special) == 2
