@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.llm.tables import read_table, unused_name, with_array
+from layerflow.llm.tables import read_table, with_array
 from layerflow.llm.toxicity import maximal_segments
 from layerflow.llm.words import document_runs, text_blocks
 
@@ -230,49 +230,54 @@ def uncovered(runs: list[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[
             yield number, start, end
 
 
+def _spans(column: pa.Array, model: np.ndarray) -> Iterator[list[Span]]:
+    """All secrets of each text, by start, then kind."""
+    for raw, runs in long_strings(column, MIN_LENGTH):
+        fixed = pattern_spans(raw.decode(errors="replace"), raw)
+        spans, points = list(fixed), _in_points(raw, runs)
+        for number, a, b in uncovered(points, fixed):
+            shift = runs[number][0] - points[number][0]
+            spans += [Span(a + first, 3, a + last) for first, last in random_parts(raw[a + shift : b + shift], model)]
+        yield sorted(spans)
+
+
 def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "text") -> DataFrame:
     """Documents with a new column ``found``: all secrets as (kind, start, end), by start, then kind."""
 
     def scan(batches):
         for batch in batches:
-            rows = []
-            for raw, runs in long_strings(batch.column(batch.schema.get_field_index(text)), MIN_LENGTH):
-                content = raw.decode(errors="replace")
-                fixed = pattern_spans(content, raw)
-                spans, points = list(fixed), _in_points(raw, runs)
-                for number, a, b in uncovered(points, fixed):
-                    shift = runs[number][0] - points[number][0]
-                    spans += [Span(a + first, 3, a + last) for first, last in random_parts(raw[a + shift : b + shift], model)]
-                rows.append([{"kind": KINDS[s.rank], "start": s.start, "end": s.end} for s in sorted(spans)])
+            rows = [
+                [{"kind": KINDS[s.rank], "start": s.start, "end": s.end} for s in spans]
+                for spans in _spans(batch.column(batch.schema.get_field_index(text)), model)
+            ]
             yield with_array(batch, found, pa.array(rows, _SPANS_ARROW))
 
     return docs.mapInArrow(scan, T.StructType([*docs.schema.fields, T.StructField(found, SPANS)]))
 
 
-def _hidden(text: str, spans: list[dict], mark: str) -> str:
+def _hidden(text: str, spans: list[Span], mark: str) -> str:
     """The text with ``mark`` for each group of overlapping spans, which are sorted by start."""
     pieces, done = [], 0
     for span in spans:
-        if span["end"] > done:
-            if span["start"] >= done:
-                pieces += [text[done : span["start"]], mark]
-            done = span["end"]
+        if span.end > done:
+            if span.start >= done:
+                pieces += [text[done : span.start], mark]
+            done = span.end
     return "".join([*pieces, text[done:]])
 
 
 def redact(docs: DataFrame, model: np.ndarray, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """All documents, each secret in their texts replaced by ``mark``."""
-    found = unused_name(docs.columns, "found")
 
     def hide(batches):
         for batch in batches:
             place = batch.schema.get_field_index(text)
-            texts, spans = batch.column(place).to_pylist(), batch.column(batch.schema.get_field_index(found)).to_pylist()
-            clean = [_hidden(content, own, mark) if own else content for content, own in zip(texts, spans, strict=True)]
-            columns = [pa.array(clean, pa.string()) if i == place else column for i, column in enumerate(batch.columns[:-1])]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+            texts = batch.column(place).to_pylist()
+            clean = [_hidden(content, own, mark) if own else content for content, own in zip(texts, _spans(batch.column(place), model), strict=True)]
+            columns = [pa.array(clean, pa.string()) if i == place else column for i, column in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    return find_secrets(docs, model, found, text).mapInArrow(hide, docs.schema)
+    return docs.mapInArrow(hide, docs.schema)
 
 
 def _listed(spans: Column) -> Column:
