@@ -22,11 +22,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.llm.tables import read_table, with_array
+from layerflow.llm.tables import read_table, staged, with_array
 from layerflow.llm.toxicity import maximal_segments
 from layerflow.llm.words import document_runs, text_blocks
 
@@ -126,7 +127,8 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
                 labels += _begin_inside(_in_points(raw, runs), secret) if secret else [False] * len(runs)
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels, pa.bool_())], names=["value", "random"])
 
-    return docs.select(text).mapInArrow(samples, "value string, random boolean")
+    # Written before training reads them, so that a task never needs two Python workers at once.
+    return staged(docs.select(text).mapInArrow(samples, "value string, random boolean"), "secrets")
 
 
 def _begin_inside(runs: list[tuple[int, int]], spans: list[Span]) -> list[bool]:
@@ -230,15 +232,16 @@ def uncovered(runs: list[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[
             yield number, start, end
 
 
-def _spans(column: pa.Array, model: np.ndarray) -> Iterator[list[Span]]:
-    """All secrets of each text, by start, then kind."""
+def _spans(column: pa.Array, model: np.ndarray) -> Iterator[tuple[str, list[Span]]]:
+    """Each text with all its secrets, by start, then kind."""
     for raw, runs in long_strings(column, MIN_LENGTH):
-        fixed = pattern_spans(raw.decode(errors="replace"), raw)
+        content = raw.decode(errors="replace")
+        fixed = pattern_spans(content, raw)
         spans, points = list(fixed), _in_points(raw, runs)
         for number, a, b in uncovered(points, fixed):
             shift = runs[number][0] - points[number][0]
             spans += [Span(a + first, 3, a + last) for first, last in random_parts(raw[a + shift : b + shift], model)]
-        yield sorted(spans)
+        yield content, sorted(spans)
 
 
 def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "text") -> DataFrame:
@@ -248,7 +251,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray, found: str, text: str = "te
         for batch in batches:
             rows = [
                 [{"kind": KINDS[s.rank], "start": s.start, "end": s.end} for s in spans]
-                for spans in _spans(batch.column(batch.schema.get_field_index(text)), model)
+                for _, spans in _spans(batch.column(batch.schema.get_field_index(text)), model)
             ]
             yield with_array(batch, found, pa.array(rows, _SPANS_ARROW))
 
@@ -272,9 +275,10 @@ def redact(docs: DataFrame, model: np.ndarray, text: str = "text", mark: str = "
     def hide(batches):
         for batch in batches:
             place = batch.schema.get_field_index(text)
-            texts = batch.column(place).to_pylist()
-            clean = [_hidden(content, own, mark) if own else content for content, own in zip(texts, _spans(batch.column(place), model), strict=True)]
-            columns = [pa.array(clean, pa.string()) if i == place else column for i, column in enumerate(batch.columns)]
+            clean = [_hidden(content, spans, mark) if spans else None for content, spans in _spans(batch.column(place), model)]
+            changed = pa.array([content is not None for content in clean], pa.bool_())
+            column = pc.replace_with_mask(batch.column(place), changed, pa.array([c for c in clean if c is not None], batch.column(place).type))
+            columns = [column if i == place else other for i, other in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     return docs.mapInArrow(hide, docs.schema)
