@@ -32,3 +32,17 @@ def data_files(spark: SparkSession, folder: str) -> DataFrame:
     sink's commit log where there is one. No file is opened for its content.
     """
     return spark.read.format("binaryFile").load(folder).drop("modificationTime", "content")
+
+
+def hidden_files(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """Files below the folders that Spark's readers skip, where a stopped write leaves its own."""
+    found = []
+    for name in subfolders(spark, folder):
+        if name.startswith(("_", ".")):
+            place = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+            files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True)
+            while files.hasNext():
+                path = files.next().getPath().toString()
+                if path.endswith(ending):
+                    found.append(path)
+    return found
