@@ -33,6 +33,14 @@ SAME = ["run", "text_sha256", "n_bytes", "check"]
 ENTRY = [*SAME, "doc_id", "row", "group_size"]
 ENTRY_TYPE = "run long, text_sha256 string, n_bytes long, check long, doc_id long, row long, group_size long"
 
+# Plain SQL over documents stating which of equal texts stays: the one with the largest id.
+LARGEST_ID_STAYS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted entries with equal ones merged: the first stays and stands for all their rows.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import duckdb
 import pytest
 
 from layerflow.llm import exact_copies
@@ -41,3 +42,10 @@ def test_copies_match_a_plain_grouping(spark, largest, partitions, fan_in):
 
 def test_no_documents(spark):
     assert exact_copies.exact_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_report_matches_sql(spark, odd_dir):
+    tables = duckdb.connect()
+    tables.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{odd_dir}/documents.parquet')")
+    expected = tables.execute(exact_copies.LARGEST_ID_STAYS_SQL).fetchall()
+    assert sorted(map(tuple, exact_copies.exact_copy_report(spark, odd_dir).collect())) == sorted(expected)
