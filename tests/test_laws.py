@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from layerflow.plans import layers
 from layerflow.plans.feeds import FEEDS, TARGETS
 
@@ -47,3 +49,17 @@ def test_backfill_laws(spark, odd_dir):
         F.col("run_date") == report.filter(F.col("feed") == "asteroid").agg(F.max("run_date")).first()[0]
     ).collect()}
     assert last["hazard_dashboard"] == layers.curated_frame(spark, odd_dir, "hazard_dashboard").count()
+
+
+def test_targets_follow_changed_rules(spark, march_dir, tmp_path):
+    """Mandatory columns come from the rules table, not from the presets."""
+    for name in ("picture_messages", "asteroid_pages"):
+        spark.read.parquet(f"{march_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    rules = spark.read.parquet(f"{march_dir}/target_rules.parquet").filter("target = 'approach_typed'")
+    rules.withColumn("mandatory_columns", F.array(F.lit("orbit_url"))).write.parquet(f"{tmp_path}/target_rules.parquet")
+    (report,) = layers.curate_target(spark, str(tmp_path)).collect()
+    base = layers.base_frame(spark, march_dir, FEEDS["asteroid"])
+    usable = base.filter("orbit_url is not null")
+    kept = usable.distinct().count()
+    assert (report.rows_written, report.missing_mandatory) == (kept, base.count() - usable.count())
+    assert report.duplicate == usable.count() - kept
