@@ -19,7 +19,6 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from layerflow.functions import decode_body, md5_uuid, strict_date, to_flag, to_int32, utc_hour
 from layerflow.operators import triage
+from layerflow.operators.flatten import STAMP_COLUMNS
 from layerflow.operators.quality import (
     COPIES,
     DUPLICATE,
@@ -35,7 +35,10 @@ from layerflow.operators.quality import (
     copy_groups,
     error_records,
 )
-from layerflow.plans.feeds import ASTEROID, FEEDS, TARGETS, FeedSpec, approach_typed
+from layerflow.plans.feeds import ASTEROID, FEEDS, TARGETS, FeedSpec, TargetSpec
+from layerflow.plans.layers import base_table_def, create_error_log, target_table_def
+from layerflow.sources.files import exists, is_complete
+from layerflow.sources.tables import Layout, append_rows, create_table, replace_present_partitions, stamps
 
 DEFAULT_TIMEOUT_S = 1800
 
@@ -262,64 +265,57 @@ def dedup_records(records: DataFrame, redelivery_window: str | None = None) -> D
 def curate_batches(
     spark: SparkSession,
     records: DataFrame,
-    root: str,
+    layout: Layout,
     checkpoint: str,
     owner: str,
-    run_date,
+    run_date: dt.date,
     timeout_s: float = DEFAULT_TIMEOUT_S,
 ) -> int:
     """Check and type asteroid approaches per micro-batch, remembering kept rows.
 
-    Each batch is flattened and grouped into copy groups, which are staged
-    under the batch's folder so that the later steps read them instead of
-    recomputing the batch. Groups with a NULL mandatory value are rejected
-    whole. Other groups are matched (NULL equal to NULL) against the rows
-    kept by earlier batches: an unseen group gives one kept row and
-    ``copies - 1`` duplicates, a seen one gives ``copies`` duplicates.
+    Each batch appends its typed rows to the partitions of ``approach_typed``
+    and its rejects to the partition of ``run_date`` in the shared error log.
+
+    A batch is flattened and grouped into copy groups. Groups with a NULL
+    mandatory value are rejected whole. Other groups are matched (NULL equal
+    to NULL) against the rows kept by earlier batches: an unseen group gives
+    one kept row and ``copies - 1`` duplicates, a seen one gives ``copies``
+    duplicates.
 
     The kept rows are the state. They are stored by batch and ingest day,
     and a row's identity includes its ingest day, so a batch reads only the
     state of the days it holds: the cost of a batch follows its own days,
-    not the whole history. Outputs go to folders named by batch id, replaced
-    on replay, and batch ``N`` reads only the state of batches before ``N``,
-    so a replayed batch sees what it saw the first time.
+    not the whole history.
+
+    What a batch adds is stored before it is appended. A batch that was
+    stopped after that is not computed again when it is replayed: the
+    partitions it adds to are replaced by what all batches up to it stored
+    for them, so nothing is added twice. Both tables' partitions therefore
+    belong to this job; a batch job that writes the same ones replaces them.
     """
     target = TARGETS["approach_typed"]
     feed = FEEDS[target.feed]
-    columns = list(feed.base_columns)
-    stamp = ["year", "month", "day"]
+    typed_table, log_table = target_table_def(spark, target), create_error_log(spark, layout)
+    create_table(spark, layout, typed_table)
+    state = f"{layout.root}/_stream_state/{target.name}"
+    kept_schema = spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t in base_table_def(spark, feed).columns)).schema
+    log_schema = spark.table(layout.table("error", log_table.name)).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged_path = f"{root}/_staged/batch_id={batch_id}"
-        copy_groups(feed.flatten(batch)).write.mode("overwrite").parquet(staged_path)
-        groups = spark.read.parquet(staged_path)
-        days = [tuple(r) for r in groups.select(*stamp).distinct().collect()]
-        miss = any_null(target.mandatory)
-        candidates = groups.filter(~miss)
-        seen = _kept_state(spark, f"{root}/kept", batch_id, days, candidates.select(*columns).schema)
-        seen_keys = seen.select(*columns).distinct().withColumn("_seen", F.lit(True))
-        cond = [candidates[c].eqNullSafe(seen_keys[c]) for c in columns]
-        marked = candidates.join(seen_keys, cond, "left").select(
-            *[candidates[c] for c in columns], candidates[COPIES], F.coalesce("_seen", F.lit(False)).alias("_seen")
-        )
-        kept_path = f"{root}/kept/batch_id={batch_id}"
-        marked.filter(~F.col("_seen")).select(*columns).write.mode("overwrite").partitionBy(*stamp).parquet(kept_path)
-        new = spark.read.schema(candidates.select(*columns).schema).parquet(kept_path).select(*columns)
-        approach_typed(new).write.mode("overwrite").parquet(f"{root}/typed/batch_id={batch_id}")
-        duplicates = marked.select(
-            *columns,
-            F.lit(DUPLICATE).alias("error_type"),
-            F.when(F.col("_seen"), F.col(COPIES)).otherwise(F.col(COPIES) - 1).alias(COPIES),
-        )
-        rejects = (
-            groups.filter(miss)
-            .select(*columns, F.lit(MISSING_MANDATORY).alias("error_type"), F.col(COPIES))
-            .unionByName(duplicates)
-            .filter(F.col(COPIES) > 0)
-        )
-        error_records(rejects, columns, target.name, feed.name, owner, run_date).write.mode("overwrite").parquet(
-            f"{root}/errors/batch_id={batch_id}"
-        )
+        added = F.col("batch_id") == batch_id
+        replayed = is_complete(spark, f"{state}/rejects/batch_id={batch_id}")
+        if not replayed:
+            _store_batch(spark, feed, target, feed.flatten(batch), state, batch_id, kept_schema, owner, run_date)
+        put = replace_present_partitions if replayed else append_rows
+        for name, schema, shape, table in (
+            ("kept", kept_schema, target.transform, typed_table),
+            ("rejects", log_schema, lambda rows: rows, log_table),
+        ):
+            stored = _stored_batches(spark, f"{state}/{name}", schema)
+            days = stamps(stored.filter(added))
+            if days:
+                rows = _on_days(stored.filter(F.col("batch_id") <= batch_id if replayed else added), days)
+                put(spark, shape(rows.drop("batch_id")), layout, table)
 
     query = (
         records.writeStream.foreachBatch(process)
@@ -330,22 +326,55 @@ def curate_batches(
     return drain(query, timeout_s)
 
 
-def _kept_state(spark: SparkSession, path: str, batch_id: int, days: list[tuple], schema) -> DataFrame:
-    """Rows kept by batches before ``batch_id`` on the given ingest days.
+def _store_batch(
+    spark: SparkSession,
+    feed: FeedSpec,
+    target: TargetSpec,
+    base: DataFrame,
+    state: str,
+    batch_id: int,
+    schema: StructType,
+    owner: str,
+    run_date: dt.date,
+) -> None:
+    """Write the rows that a batch keeps, then its rejects, to folders named by its id."""
+    columns = list(feed.base_columns)
+    staged_path = f"{state}/groups/batch_id={batch_id}"
+    copy_groups(base).write.mode("overwrite").parquet(staged_path)
+    groups = spark.read.parquet(staged_path)
+    miss = any_null(target.mandatory)
+    candidates = groups.filter(~miss)
+    earlier = _stored_batches(spark, f"{state}/kept", schema).filter(F.col("batch_id") < batch_id)
+    seen_keys = _on_days(earlier, stamps(groups)).select(*columns).distinct().withColumn("_seen", F.lit(True))
+    cond = [candidates[c].eqNullSafe(seen_keys[c]) for c in columns]
+    marked = candidates.join(seen_keys, cond, "left").select(
+        *[candidates[c] for c in columns], candidates[COPIES], F.coalesce("_seen", F.lit(False)).alias("_seen")
+    )
+    kept = marked.filter(~F.col("_seen")).select(*columns)
+    kept.write.mode("overwrite").partitionBy(*STAMP_COLUMNS).parquet(f"{state}/kept/batch_id={batch_id}")
+    duplicates = marked.select(
+        *columns,
+        F.lit(DUPLICATE).alias("error_type"),
+        F.when(F.col("_seen"), F.col(COPIES)).otherwise(F.col(COPIES) - 1).alias(COPIES),
+    )
+    rejects = (
+        groups.filter(miss)
+        .select(*columns, F.lit(MISSING_MANDATORY).alias("error_type"), F.col(COPIES))
+        .unionByName(duplicates)
+        .filter(F.col(COPIES) > 0)
+    )
+    errors = error_records(rejects, columns, target.name, feed.name, owner, run_date)
+    errors.write.mode("overwrite").partitionBy(*STAMP_COLUMNS).parquet(f"{state}/rejects/batch_id={batch_id}")
+
 
-    The filter touches only partition columns, so Spark prunes the listing
-    to those batch and day folders.
-    """
-    if not days:
+def _stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What batches stored below ``path``, with their ``batch_id``; no rows if none did."""
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    try:
-        state = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)  # no kept rows yet
-    wanted = [dt.date(*d) for d in days]
-    return state.filter(
-        (F.col("batch_id") < batch_id) & F.make_date("year", "month", "day").isin(wanted)
-    )
+    return spark.read.schema(schema).parquet(path)
+
 
+def _on_days(rows: DataFrame, days: set[tuple[int, int, int]]) -> DataFrame:
+    """Rows of the given days; only partition columns are compared, so other folders are not read."""
+    return rows.filter(F.make_date(*STAMP_COLUMNS).isin([dt.date(*day) for day in days]))

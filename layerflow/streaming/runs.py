@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.plans.feeds import ASTEROID, FEEDS, PICTURE, FeedSpec
+from layerflow.plans.feeds import ASTEROID, PICTURE, FeedSpec
 from layerflow.plans.layers import DEFAULT_OWNER, last_ingest_day
 from layerflow.session import new_run_dir
 from layerflow.sources.landing import merge_small_files, read_landing_root
 from layerflow.sources.messages import read_records
+from layerflow.sources.tables import Layout, run_layout
 from layerflow.streaming import jobs
 from layerflow.streaming.sources import folder_record_stream, publish_records
 
@@ -134,27 +135,25 @@ def stream_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/records")
 
 
-def stream_curate_approach_typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Asteroid approaches checked and typed per micro-batch with duplicate state kept.
+def _curated_stream(spark: SparkSession, source_dir: str, label: str) -> Layout:
+    """Drain the asteroid stream into the tables of a fresh layout; the log's run date is the greatest ingest day."""
+    layout = run_layout(spark, label)
+    run_date = last_ingest_day(spark, source_dir, [ASTEROID])
+    records = record_stream(spark, source_dir, ASTEROID)
+    jobs.curate_batches(spark, records, layout, f"{layout.root}/_checkpoint", DEFAULT_OWNER, run_date)
+    return layout
 
-    The run date stamped on the error log is the greatest ingest day.
-    """
-    run = new_run_dir(spark, "stream_curate_approach_typed")
-    run_date = last_ingest_day(spark, source_dir, [FEEDS["asteroid"]])
-    jobs.curate_batches(
-        spark, record_stream(spark, source_dir, ASTEROID), f"{run}/out", f"{run}/_ck", DEFAULT_OWNER, run_date
-    )
-    return spark.read.parquet(f"{run}/out/typed").drop("batch_id")
+
+def stream_curate_approach_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Asteroid approaches checked and typed per micro-batch with duplicate state kept."""
+    layout = _curated_stream(spark, source_dir, "stream_curate_approach_typed")
+    return spark.table(layout.table("curated", "approach_typed"))
 
 
 def stream_curate_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejects logged by the streaming curate job, counted per error type."""
-    run = new_run_dir(spark, "stream_curate_rejects")
-    run_date = last_ingest_day(spark, source_dir, [FEEDS["asteroid"]])
-    jobs.curate_batches(
-        spark, record_stream(spark, source_dir, ASTEROID), f"{run}/out", f"{run}/_ck", DEFAULT_OWNER, run_date
-    )
-    errors = spark.read.parquet(f"{run}/out/errors")
+    """Rejects that the streaming curate job adds to the error log, counted per error type."""
+    layout = _curated_stream(spark, source_dir, "stream_curate_rejects")
+    errors = spark.table(layout.table("error", "error_log"))
     return errors.groupBy("target", "error_type").agg(F.count(F.lit(1)).alias("rejects"))
 
 

@@ -64,24 +64,36 @@ def test_hourly_counts_cover_closed_hours(spark, odd_dir):
 
 def test_curate_over_many_batches_equals_batch_job(spark, odd_dir):
     import datetime as dt
-    import tempfile
+    import os
 
     from layerflow.operators.quality import expand_copies, quality_chain
     from layerflow.sources.messages import read_records
+    from layerflow.sources.tables import run_layout
     from layerflow.streaming import jobs
     from layerflow.streaming.sources import folder_record_stream, publish_records
 
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    publish_records(read_records(spark, odd_dir, "asteroid_pages"), f"{run}/topic", 4)
-    stream = folder_record_stream(spark, f"{run}/topic", max_files_per_trigger=1)
-    jobs.curate_batches(spark, stream, f"{run}/out", f"{run}/ck", "layerflow", dt.date(2025, 1, 1))
-    assert spark.read.parquet(f"{run}/out/typed").select("batch_id").distinct().count() > 1
-    typed = spark.read.parquet(f"{run}/out/typed").drop("batch_id")
-    assert multiset(typed) == multiset(layers.curated_frame(spark, odd_dir, "approach_typed"))
-    errors = spark.read.parquet(f"{run}/out/errors").groupBy("error_type").count()
+    layout = run_layout(spark, "many-batches")
+    publish_records(read_records(spark, odd_dir, "asteroid_pages"), f"{layout.root}/topic", 4)
     _, rejects = quality_chain(layers.base_frame(spark, odd_dir, FEEDS["asteroid"]), ("id", "date", "name"))
-    want = expand_copies(rejects).groupBy("error_type").count()
-    assert multiset(errors) == multiset(want)
+    want_typed = multiset(layers.curated_frame(spark, odd_dir, "approach_typed"))
+    want_errors = multiset(expand_copies(rejects).groupBy("error_type").count())
+
+    def drain_and_compare(run_date):
+        stream = folder_record_stream(spark, f"{layout.root}/topic", max_files_per_trigger=1)
+        jobs.curate_batches(spark, stream, layout, f"{layout.root}/ck", "layerflow", run_date)
+        assert multiset(spark.table(layout.table("curated", "approach_typed"))) == want_typed
+        log = spark.table(layout.table("error", "error_log"))
+        assert multiset(log.groupBy("error_type").count()) == want_errors
+        assert {(r.year, r.month, r.day) for r in log.select("year", "month", "day").distinct().collect()} == {(2025, 1, 1)}
+
+    drain_and_compare(dt.date(2025, 1, 1))
+    commits = f"{layout.root.removeprefix('file:')}/ck/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    assert last > 0
+    # A job that stops between its last append and the commit replays that batch on the next day.
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    drain_and_compare(dt.date(2025, 1, 2))
 
 
 def test_hourly_counts_close_hours_and_drop_late_records(spark):
