@@ -21,6 +21,24 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (121, 122, 200, 201, 202))
 
 
+def test_vectors_around_the_threshold_and_in_blocks(spark, monkeypatch):
+    """Groups whose pairs lie just above and below the threshold, compared whole and in several blocks."""
+    random = np.random.default_rng(7)
+    centres = np.repeat(random.standard_normal((12, 48)), 25, axis=0)
+    vectors = centres + 0.1 * random.standard_normal(centres.shape)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.99
+    assert 0.2 < close.sum() / (12 * 25 * 25) < 0.95
+    component = np.arange(len(unit))
+    for _ in range(25):
+        component = np.where(close, component[None, :], len(unit)).min(axis=1)
+    rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    for block in (lattice.BLOCK, 10):
+        monkeypatch.setattr(lattice, "BLOCK", block)
+        found = sorted(lattice.near_vectors(rows, 0.99).collect())
+        assert [(r.n_links, r.component_id) for r in found] == list(zip(close.sum(axis=1) - 1, component, strict=True))
+
+
 def test_toxic_texts_are_found_in_held_out_rows(spark, data_dir):
     scores = toxicity.toxicity_scores(spark, f"{data_dir}/sf0.1").filter("held_out")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").dropna().dropDuplicates(["doc_id"])
