@@ -137,7 +137,7 @@ def _with_word_counts(pairs: DataFrame, counts: DataFrame, tokens: int) -> DataF
     rare = near.filter("a is null or b is null")
     rare = rare.withColumn("first", F.when(F.col("b").isNull(), F.col("before")).otherwise(F.col("after")))
     rare = rare.withColumn("second", F.when(F.col("a").isNull(), F.col("after")).otherwise(F.col("before")))
-    rare = rare.join(named(counts, "first", "x").hint("merge"), "first", "left").join(named(counts, "second", "y").hint("merge"), "second", "left")
+    rare = rare.join(named(words, "first", "x").hint("merge"), "first", "left").join(named(words, "second", "y").hint("merge"), "second", "left")
     rare = rare.withColumn("b", F.coalesce("b", "x")).withColumn("a", F.coalesce("a", "y"))
     found = near.filter("a is not null and b is not null").unionByName(rare.select(near.columns))
     sides = [F.coalesce(f"{side[0]}.{part}", F.lit(0)).alias(f"{side}_{part}") for side in ("before", "after") for part in ("n", "fit")]
