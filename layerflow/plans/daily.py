@@ -62,7 +62,7 @@ from layerflow.plans.layers import (
     write_errors,
 )
 from layerflow.sources.landing import read_landing_root
-from layerflow.sources.messages import read_records, read_table
+from layerflow.sources.messages import RECORD_SCHEMA, read_records, read_table
 from layerflow.sources.tables import (
     Layout,
     TableDef,
@@ -77,7 +77,7 @@ from layerflow.sources.tables import (
     write_snapshot,
 )
 from layerflow.streaming import jobs
-from layerflow.streaming.sources import folder_record_stream
+from layerflow.streaming.sources import table_stream
 
 
 class GateFailed(RuntimeError):
@@ -381,7 +381,7 @@ def _feed_targets(spark: SparkSession, source_dir: str) -> dict[str, list[Target
 
 
 def _record_stream(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
-    return folder_record_stream(spark, source_dir, f"{feed.records_table}.parquet")
+    return table_stream(spark, source_dir, feed.records_table, RECORD_SCHEMA)
 
 
 def last_runnable_day(spark: SparkSession, source_dir: str, feed: FeedSpec) -> dt.date:

@@ -11,6 +11,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder; a file, or nothing at all, is not."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has ended; one that was stopped leaves no success mark."""
     return exists(spark, f"{folder}/_SUCCESS")

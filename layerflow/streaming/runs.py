@@ -1,7 +1,7 @@
 """Runnable streaming jobs over a folder of record tables.
 
-Each function streams the record tables found in ``source_dir`` (one
-Parquet file per feed), runs one job into a fresh folder under the shared
+Each function streams the record tables found in ``source_dir`` (a Parquet
+file or a folder of them per feed), runs one job into a fresh folder under the shared
 work root, and returns what the job wrote, read back through its sink.
 """
 
@@ -14,15 +14,15 @@ from layerflow.plans.feeds import ASTEROID, PICTURE, FeedSpec
 from layerflow.plans.layers import DEFAULT_OWNER, last_ingest_day
 from layerflow.session import new_run_dir
 from layerflow.sources.landing import merge_small_files, read_landing_root
-from layerflow.sources.messages import read_records
+from layerflow.sources.messages import RECORD_SCHEMA, read_records
 from layerflow.sources.tables import Layout, run_layout
 from layerflow.streaming import jobs
-from layerflow.streaming.sources import folder_record_stream, publish_records
+from layerflow.streaming.sources import folder_record_stream, publish_records, table_stream
 
 
-def record_stream(spark: SparkSession, source_dir: str, feed: FeedSpec, max_files: int | None = None) -> DataFrame:
+def record_stream(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
     """Stream one feed's record table from a folder of tables."""
-    return folder_record_stream(spark, source_dir, f"{feed.records_table}.parquet", max_files)
+    return table_stream(spark, source_dir, feed.records_table, RECORD_SCHEMA)
 
 
 def _land_feed(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:

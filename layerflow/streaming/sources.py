@@ -10,9 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerflow.functions import record_json
-from layerflow.sources.messages import RECORD_SCHEMA
+from layerflow.sources.files import is_folder
+from layerflow.sources.messages import RECORD_SCHEMA, table_path
+
+
+def table_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """Stream one Parquet table of a folder of tables, be it one file or a folder of files.
+
+    Spark streams folders only, so a table that is one file is picked by name
+    from the folder of tables.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    path = table_path(source_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
 def folder_record_stream(
@@ -24,9 +39,9 @@ def folder_record_stream(
     """Stream the topic records kept as Parquet files in ``folder``.
 
     The schema is explicit, so nothing is inferred at start. ``file_glob``
-    restricts the stream to matching file names (one table of a folder of
-    tables); ``max_files_per_trigger`` bounds the size of a micro-batch.
-    Files are taken oldest first.
+    restricts the stream to matching file names; ``max_files_per_trigger``
+    bounds the size of a micro-batch. Files are taken oldest first. For one
+    table of a folder of tables, see :func:`table_stream`.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
     if file_glob:
