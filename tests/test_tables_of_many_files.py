@@ -68,3 +68,8 @@ def folders_dir(spark, tmp_path_factory) -> str:
 
 def test_base_step_of_a_day(spark, folders_dir):
     assert sorted(r.title for r in daily.base_day_step(spark, folders_dir).collect()) == ["b", "c", "d"]
+
+
+def test_one_target_of_a_day(spark, folders_dir):
+    rows = daily.curate_day_step(spark, folders_dir).collect()
+    assert sorted((r.id, r.date) for r in rows) == [(7, dt.date(2024, 3, 5)), (7, dt.date(2024, 3, 6))]
