@@ -73,3 +73,9 @@ def test_base_step_of_a_day(spark, folders_dir):
 def test_one_target_of_a_day(spark, folders_dir):
     rows = daily.curate_day_step(spark, folders_dir).collect()
     assert sorted((r.id, r.date) for r in rows) == [(7, dt.date(2024, 3, 5)), (7, dt.date(2024, 3, 6))]
+
+
+def test_daily_run(spark, folders_dir):
+    rows = daily.daily_feed_run(spark, folders_dir).collect()
+    assert {r.run_date for r in rows} == {LATE}
+    assert {r.target: r.rows_written for r in rows} == {"approach_typed": 1, "hazard_approaches": 0, "hazard_dashboard": 2}
