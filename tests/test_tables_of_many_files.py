@@ -79,3 +79,10 @@ def test_daily_run(spark, folders_dir):
     rows = daily.daily_feed_run(spark, folders_dir).collect()
     assert {r.run_date for r in rows} == {LATE}
     assert {r.target: r.rows_written for r in rows} == {"approach_typed": 1, "hazard_approaches": 0, "hazard_dashboard": 2}
+
+
+def test_rerun_of_a_day(spark, folders_dir):
+    rows = daily.rerun_day_unchanged(spark, folders_dir).collect()
+    found = {(r.table_name, r.day): (r.rows_first, r.rows_second) for r in rows}
+    by_day = {(table, day): (n, n) for table in ("picture_base", "media_typed") for day, n in ((1, 2), (10, 3))}
+    assert found == by_day | {("media_recent_stats", None): (1, 1)}
