@@ -86,3 +86,8 @@ def test_rerun_of_a_day(spark, folders_dir):
     found = {(r.table_name, r.day): (r.rows_first, r.rows_second) for r in rows}
     by_day = {(table, day): (n, n) for table in ("picture_base", "media_typed") for day, n in ((1, 2), (10, 3))}
     assert found == by_day | {("media_recent_stats", None): (1, 1)}
+
+
+def test_streamed_asteroid_base(spark, folders_dir):
+    rows = runs.stream_base_asteroid(spark, folders_dir).collect()
+    assert sorted((r.id, r.date, r.day) for r in rows) == [("7", "2024-03-05", 1), ("7", "2024-03-06", 1), ("8", "2024-04-01", 10)]
