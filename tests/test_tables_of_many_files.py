@@ -91,3 +91,8 @@ def test_rerun_of_a_day(spark, folders_dir):
 def test_streamed_asteroid_base(spark, folders_dir):
     rows = runs.stream_base_asteroid(spark, folders_dir).collect()
     assert sorted((r.id, r.date, r.day) for r in rows) == [("7", "2024-03-05", 1), ("7", "2024-03-06", 1), ("8", "2024-04-01", 10)]
+
+
+def test_streamed_picture_base(spark, folders_dir):
+    rows = runs.stream_base_picture(spark, folders_dir).collect()
+    assert sorted((r.title, r.day) for r in rows) == [("a", 1), ("b", 1), ("b", 10), ("c", 10), ("d", 10)]
