@@ -96,3 +96,8 @@ def test_streamed_asteroid_base(spark, folders_dir):
 def test_streamed_picture_base(spark, folders_dir):
     rows = runs.stream_base_picture(spark, folders_dir).collect()
     assert sorted((r.title, r.day) for r in rows) == [("a", 1), ("b", 1), ("b", 10), ("c", 10), ("d", 10)]
+
+
+def test_streamed_records_pass_once(spark, folders_dir):
+    rows = runs.stream_dedup_records(spark, folders_dir).collect()
+    assert sorted((r.topic, r.msg_offset) for r in rows) == [("pages", 0), ("pages", 1), *(("pictures", n) for n in range(4))]
