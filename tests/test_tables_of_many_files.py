@@ -101,3 +101,8 @@ def test_streamed_picture_base(spark, folders_dir):
 def test_streamed_records_pass_once(spark, folders_dir):
     rows = runs.stream_dedup_records(spark, folders_dir).collect()
     assert sorted((r.topic, r.msg_offset) for r in rows) == [("pages", 0), ("pages", 1), *(("pictures", n) for n in range(4))]
+
+
+def test_streamed_hazard_alerts(spark, folders_dir):
+    rows = runs.stream_hazard_alerts(spark, folders_dir).collect()
+    assert sorted((r.neo_reference_id, r.date.day, r.ingest_day) for r in rows) == [(7, 5, EARLY), (7, 6, EARLY)]
