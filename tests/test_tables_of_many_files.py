@@ -106,3 +106,9 @@ def test_streamed_records_pass_once(spark, folders_dir):
 def test_streamed_hazard_alerts(spark, folders_dir):
     rows = runs.stream_hazard_alerts(spark, folders_dir).collect()
     assert sorted((r.neo_reference_id, r.date.day, r.ingest_day) for r in rows) == [(7, 5, EARLY), (7, 6, EARLY)]
+
+
+def test_streamed_hourly_counts(spark, folders_dir):
+    """Only hours at least four days before the newest record are closed."""
+    rows = runs.stream_hourly_counts_watermarked(spark, folders_dir).collect()
+    assert {(r.topic, r.hour_start.date()): r.records for r in rows} == {("pages", EARLY): 1, ("pictures", EARLY): 3}
