@@ -112,3 +112,13 @@ def test_streamed_hourly_counts(spark, folders_dir):
     """Only hours at least four days before the newest record are closed."""
     rows = runs.stream_hourly_counts_watermarked(spark, folders_dir).collect()
     assert {(r.topic, r.hour_start.date()): r.records for r in rows} == {("pages", EARLY): 1, ("pictures", EARLY): 3}
+
+
+def test_streamed_triage_counts(spark, folders_dir):
+    rows = runs.stream_triage_counts(spark, folders_dir).collect()
+    assert {(r.topic, r.ingest_day, r.status): r.records for r in rows} == {
+        ("pages", EARLY, "ok"): 1,
+        ("pages", LATE, "ok"): 1,
+        ("pictures", EARLY, "ok"): 2,
+        ("pictures", LATE, "ok"): 3,
+    }
