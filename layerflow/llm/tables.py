@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ def staged(frame: DataFrame, label: str, folders: Iterable[str] = ()) -> DataFra
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def collected(frame: DataFrame) -> pd.DataFrame:
+    """All rows of a small result; the shuffle files behind it are deleted at once, not when the JVM next collects garbage."""
+    conf, name = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return frame.select("*").toPandas()  # a frame keeps the setting that it was made under
+    finally:
+        conf.set(name, before)
+
+
 #: Groups holding over one in this many of the grouped rows are joined by broadcast.
 HOT_GROUPS = 10_000
 

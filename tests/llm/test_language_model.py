@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -86,3 +87,37 @@ def test_scores_equal_plain_python(spark, tmp_path, monkeypatch, head_share):
     want = plain_scores(texts, {row.doc_id for row in fits.collect()})
     found = {row.doc_id: row.score for row in language_model.text_scores(spark, str(tmp_path)).collect()}
     assert found == pytest.approx(want, rel=1e-9)
+
+
+@pytest.fixture(scope="module")
+def random_texts(spark):
+    """400 texts of 1,000 made-up words each; nearly all pairs are seen once."""
+    random = np.random.default_rng(5)
+    rows = [(i, " ".join(f"w{int(w)}" for w in random.integers(0, 5000, 1000)), i % 10 == 0) for i in range(400)]
+    return spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(2).localCheckpoint()
+
+
+def scores(docs, model):
+    return {row.doc_id: row.score for row in language_model.score(docs, model).collect()}
+
+
+def disk_bytes(spark):
+    """Size of all files that Spark keeps on this machine's disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return sum(file.stat().st_size for folder in folders for file in Path(folder).rglob("*") if file.is_file())
+
+
+def test_rare_pairs_take_few_bytes_of_disk(spark, random_texts, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_SHARE", 10_000)
+    counts = language_model._word_counts(random_texts.filter("not held_out")).localCheckpoint()
+    before = disk_bytes(spark)
+    assert len(scores(random_texts, language_model.train(random_texts, counts))) == 400
+    assert disk_bytes(spark) - before < 12 * 400_000
+
+
+def test_texts_unknown_to_the_model_are_scored_with_its_counts(spark, random_texts):
+    counts = language_model._word_counts(random_texts.filter("not held_out")).localCheckpoint()
+    model = language_model.train(random_texts, counts)
+    want = scores(random_texts, model)
+    asked = random_texts.filter("doc_id < 50").withColumn("held_out", F.lit(False))
+    assert scores(asked, model) == pytest.approx({doc_id: want[doc_id] for doc_id in range(50)}, rel=1e-12)
