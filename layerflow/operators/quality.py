error_counts_by_day: count a backfill's rejects in one reading

Symptom: The report of a backfill's pass read the copy groups once per target and the base table up to twice per target.
Evidence: On 0.04 GB of records the query read 6,456,224 rows, on 0.01 GB 627,312; the report's joins had the most scans.
Fix: One aggregate over the copy groups counts the rejects of all targets and lists the run days; base rows are not read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1128 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 6.24 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2797 -> 2603 s, shuffle 9.72 -> 9.71 GB, spill 0.00 -> 0.00 GB, read 54.08 -> 33.27 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1164 -> 1128 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 6.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -105,6 +105,19 @@ def check_groups(
     return kept, rejects
 
 
+def reject_counts(mandatory: Sequence[str]) -> tuple[Column, Column]:
+    """Aggregates over copy groups: the reject rows of either kind that :func:`check_groups` gives for them.
+
+    First those with a missing mandatory value, then the surplus copies. As
+    they are plain aggregates, one reading of the groups counts the rejects of
+    several targets.
+    """
+    miss = any_null(mandatory)
+    missing = F.sum(F.when(miss, F.col(COPIES)).otherwise(0)).alias(MISSING_MANDATORY)
+    duplicate = F.sum(F.when(miss, 0).otherwise(F.col(COPIES) - 1)).alias(DUPLICATE)
+    return missing, duplicate
+
+
 def quality_chain(df: DataFrame, mandatory: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Kept rows and reject groups of ``df`` under one target's mandatory columns."""
     return check_groups(copy_groups(df), mandatory)

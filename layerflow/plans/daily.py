@@ -47,6 +47,7 @@ from layerflow.operators.quality import (
     check_groups,
     copy_groups,
     expand_copies,
+    reject_counts,
 )
 from layerflow.plans.feeds import FEEDS, FeedSpec, TargetSpec, base_row_count, targets_from_rules
 from layerflow.plans.layers import (
@@ -286,7 +287,6 @@ def _backfill_pass(
     finished: str,
 ) -> None:
     """Replace the days ``first`` to ``last`` in every table, then add their report to ``finished``."""
-    run_date = F.make_date("year", "month", "day").alias("run_date")
     in_pass = F.make_date("year", "month", "day").between(F.lit(first), F.lit(last))
     base_def = base_table_def(spark, feed)
     days = landed.filter(F.col("ingest_day").between(F.lit(first), F.lit(last)))
@@ -294,56 +294,63 @@ def _backfill_pass(
     if not targets:
         return
     base = spark.table(layout.table("base", feed.base_table)).filter(in_pass)
-    run_days = base.select(run_date).distinct()
-    reports = []
+    stored = {}
     with shared(spark, copy_groups(base), f"{layout.root.rstrip('/')}/_staged/{feed.name}_backfill") as groups:
         for target in targets:
             kept, rejects = check_groups(groups, target.mandatory)
             if target.is_dashboard:
-                rows = _backfill_parts(spark, layout, target, kept, first, last)
+                stored[target.name] = _backfill_parts(spark, layout, target, kept, first, last)
             else:
                 replace_days(spark, target.transform(kept), layout, target_table_def(spark, target), first, last)
-                table = spark.table(layout.table("curated", target.name)).filter(in_pass)
-                rows = table.groupBy(run_date).agg(F.count(F.lit(1)).alias("rows_written"))
+                stored[target.name] = spark.table(layout.table("curated", target.name)).filter(in_pass)
             _write_backfill_errors(spark, layout, rejects, feed, target, owner, first, last)
-            rejected = rejects.groupBy(run_date).agg(
-                F.sum(F.when(F.col("error_type") == MISSING_MANDATORY, F.col(COPIES))).alias("missing_mandatory"),
-                F.sum(F.when(F.col("error_type") == DUPLICATE, F.col(COPIES))).alias("duplicate"),
-            )
-            counts = [
-                F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_written", "missing_mandatory", "duplicate")
-            ]
-            reports.append(
-                run_days.join(rows, "run_date", "left")
-                .join(rejected, "run_date", "left")
-                .select(F.lit(feed.name).alias("feed"), "run_date", F.lit(target.name).alias("target"), *counts)
-            )
-        report = reduce(DataFrame.unionByName, reports).withColumn("pass_until", F.lit(last))
+        report = _backfill_report(feed, targets, groups, stored).withColumn("pass_until", F.lit(last))
         report.coalesce(1).write.mode("append").parquet(finished)
 
 
-def _backfill_parts(
-    spark: SparkSession, layout: Layout, target: TargetSpec, kept: DataFrame, first: dt.date, last: dt.date
+def _backfill_report(
+    feed: FeedSpec, targets: Sequence[TargetSpec], groups: DataFrame, stored: dict[str, DataFrame]
 ) -> DataFrame:
-    """Store a dashboard's parts of the days; returns the rows it had after each day.
+    """What daily runs over the days of ``groups`` would report, one row per day and target.
 
-    The recent-records dashboard has one row once any row is kept; the hazard
+    ``stored`` has each target's table of these days, or a dashboard's parts of
+    all days: its rows after a day are the parts up to that day. The
+    recent-records dashboard has one row once any row is kept; the hazard
     dashboard has one row per kept hazardous approach.
     """
+    run_date = F.make_date("year", "month", "day").alias("run_date")
+    checks = F.array(*[F.struct(F.lit(t.name).alias("target"), *reject_counts(t.mandatory)) for t in targets])
+    checked = groups.groupBy(run_date).agg(checks.alias("checks")).select("run_date", F.inline("checks"))
+    counts = [
+        rows.groupBy(run_date).agg(F.count(F.lit(1)).alias("rows")).withColumn("target", F.lit(name))
+        for name, rows in stored.items()
+    ]
+    days = checked.join(reduce(DataFrame.unionByName, counts), ["target", "run_date"], "full")
+    rows = F.coalesce("rows", F.lit(0))
+    upto = Window.partitionBy("target").orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(rows).over(upto)
+    written = (
+        F.when(F.col("target") == "media_recent_stats", F.least(total, F.lit(1)))
+        .when(F.col("target").isin([t.name for t in targets if t.is_dashboard]), total)
+        .otherwise(rows)
+    )
+    return (
+        days.withColumn("rows_written", written)
+        .filter(F.col(MISSING_MANDATORY).isNotNull())
+        .select(F.lit(feed.name).alias("feed"), "run_date", "target", "rows_written", MISSING_MANDATORY, DUPLICATE)
+    )
+
+
+def _backfill_parts(
+    spark: SparkSession, layout: Layout, target: TargetSpec, kept: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Store a dashboard's parts of the days; returns the parts of all days."""
     if target.day_part is None:
         raise ValueError(f"dashboard {target.name!r} does not split by day, so it can't be backfilled")
     parts = day_parts_def(spark, target)
     create_table(spark, layout, parts)
     replace_days(spark, target.day_part(kept), layout, parts, first, last)
-    run_date = F.make_date("year", "month", "day").alias("run_date")
-    stored = spark.table(layout.table("curated", parts.name)).select(run_date)
-    base_days = spark.table(layout.table("base", FEEDS[target.feed].base_table)).select(run_date).distinct()
-    by_day = base_days.join(stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows")), "run_date", "left")
-    upto = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum(F.coalesce("rows", F.lit(0))).over(upto)
-    return by_day.select(
-        "run_date", (F.least(total, F.lit(1)) if target.name == "media_recent_stats" else total).alias("rows_written")
-    )
+    return spark.table(layout.table("curated", parts.name))
 
 
 def _write_backfill_errors(
