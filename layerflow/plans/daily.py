curate_day_step: find a backfill's days from landed file names

Symptom: A backfill read every landed record once only to learn the first and last day, and then again to build the base table.
Evidence: On the smallest tables (sf0.01, 0.001 GB) the query read 4.7 MB and 37,977 rows.
Fix: The range of days comes from the list of landed files, merged ones included; no record is read for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 885 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.07 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1982 -> 2027 s, shuffle 4.22 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 33.06 -> 19.40 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 909 -> 925 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.07 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -62,7 +62,7 @@ from layerflow.plans.layers import (
     target_table_def,
     write_errors,
 )
-from layerflow.sources.landing import read_landing_root
+from layerflow.sources.landing import landed_days, read_landing_root
 from layerflow.sources.messages import RECORD_SCHEMA, read_records, read_table
 from layerflow.sources.tables import (
     Layout,
@@ -246,7 +246,8 @@ def backfill_feed(
     create_layer_tables(spark, layout, targets)
     finished = f"{layout.root.rstrip('/')}/_backfills/{name or uuid.uuid4().hex}/{feed.name}"
     landed = read_landing_root(spark, landing_root(layout, feed))
-    landed_first, landed_last = landed.agg(F.min("ingest_day"), F.max("ingest_day")).first()
+    days = landed_days(spark, landing_root(layout, feed))
+    landed_first, landed_last = days.agg(F.min("ingest_day"), F.max("ingest_day")).first()
     if landed_first is None:
         return spark.createDataFrame([], REPORT_DDL)
     start, last = max(since or landed_first, landed_first), min(until or landed_last, landed_last)

@@ -67,6 +67,16 @@ def read_landing_root(spark: SparkSession, landing_root: str) -> DataFrame:
     return _read_files(spark, landing_root, fresh, replaced)
 
 
+def landed_days(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The ``ingest_day`` of every file of the landing set, from the files' names; no record is read."""
+    landed = data_files(spark, landing_root)
+    if "ingest_day" not in landed.columns:  # nothing has landed yet
+        return spark.createDataFrame([], "ingest_day date")
+    return landed.select(F.col("ingest_day").cast("date")).unionByName(
+        replaced_files(spark, landing_root).select("ingest_day")
+    )
+
+
 def _read_files(spark: SparkSession, landing_root: str, landed: DataFrame, replaced: DataFrame, *more: Column) -> DataFrame:
     """Rows of the ``landed`` files and of the merged days in ``replaced``, with ``more`` columns.
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from layerflow.sources.landing import merge_small_files, read_landing_root, replaced_files
+from layerflow.sources.landing import landed_days, merge_small_files, read_landing_root, replaced_files
 from layerflow.sources.messages import RECORD_SCHEMA, read_records
 from layerflow.streaming import jobs, runs
 from layerflow.streaming.sources import folder_record_stream, publish_records
@@ -54,6 +54,31 @@ def test_merged_days_hold_every_record_once(spark, tmp_path):
     assert read_landing_root(spark, root).filter(F.col("ingest_day") == DAYS[0]).count() == 20
 
 
+def test_landed_days_are_known_without_reading_records(spark, tmp_path):
+    root = f"{tmp_path}/landing"
+
+    def days():
+        return {r.ingest_day for r in landed_days(spark, root).collect()}
+
+    undated = records(spark, range(100, 103)).withColumn("ingest_day", F.lit(None).cast("date"))
+    publish_records(undated, f"{tmp_path}/topic", 1, ("msg_offset",))
+    jobs.land(folder_record_stream(spark, f"{tmp_path}/topic"), root, f"{tmp_path}/checkpoint")
+    assert days() == {None}
+    land_more(spark, str(tmp_path), range(60), 3)
+    assert days() == {None, *DAYS} == {day for _, day in content(spark, root)}
+    merge_small_files(spark, root)
+    assert days() == {None, *DAYS}
+    plan = landed_days(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan json" not in plan and "content" not in plan
+
+
+def test_nothing_landed_has_no_days(spark, tmp_path):
+    root = f"{tmp_path}/landing"
+    publish_records(records(spark, range(3)).limit(0), f"{tmp_path}/topic", 1, ("msg_offset",))
+    jobs.land(folder_record_stream(spark, f"{tmp_path}/topic"), root, f"{tmp_path}/checkpoint")
+    assert read_landing_root(spark, root).isEmpty() and landed_days(spark, root).isEmpty()
+
+
 def test_a_stopped_merge_changes_nothing(spark, tmp_path):
     root = f"{tmp_path}/landing"
     land_more(spark, str(tmp_path), range(30), 2)
